@@ -36,29 +36,40 @@ def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _flat(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_flat(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    exact = tuple(v for v in row if not isinstance(v, (float, list, tuple)))
+    rough = tuple(repr(_round(v)) for v in row if isinstance(v, (float, list, tuple)))
+    return (repr(exact), rough)
+
+
+def _round(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}") if math.isfinite(v) else v
+    if isinstance(v, tuple):
+        return tuple(_round(x) for x in v)
     return v
 
 
-def normalize(rows, digits=9):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=repr)
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(spark_df, sql: str, tables_dir: str, digits: int = 9):
+def assert_same_rows(spark_df, sql: str, tables_dir: str, rel: float = 1e-9):
+    """Same rows in any order; doubles may differ by ``rel`` (summation order)."""
     cols, expected = duck_rows(sql, tables_dir)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = normalize([tuple(r) for r in spark_df.collect()], digits)
-    want = normalize(expected, digits)
-    if got != want:
-        gs, ws = set(got), set(want)
-        raise AssertionError(
-            f"{len(got)} rows vs {len(want)} expected; only in spark: {sorted(gs - ws, key=repr)[:5]}; "
-            f"only in duckdb: {sorted(ws - gs, key=repr)[:5]}"
-        )
+    got = sorted((_flat(tuple(r)) for r in spark_df.collect()), key=_sort_key)
+    want = sorted((_flat(tuple(r)) for r in expected), key=_sort_key)
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
+    if len(got) != len(want) or bad:
+        raise AssertionError(f"{len(got)} rows vs {len(want)} expected; first differences: {bad[:3]}")
