@@ -87,37 +87,60 @@ def _sq_norm(c: list[float]) -> float:
     return total
 
 
-def distance_expr(c: list[float], norm: str) -> Column:
-    """Distance of the flattened point to centroid ``c``, summed in coordinate order."""
-    expr = None
+def _double_literal(v: float) -> str:
+    """A SQL double literal that reads back to exactly ``v``."""
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"({v!r}D)"
+
+
+def distance_sql(c: list[float], norm: str) -> str:
+    """SQL for the distance of the flattened point to centroid ``c``, summed in coordinate order."""
+    terms = []
     for i, v in enumerate(c):
-        diff = F.col(f"x{i}") - F.lit(float(v))
-        term = diff * diff if norm == "l2" else F.abs(diff)
-        expr = term if expr is None else expr + term
-    return expr
-
-
-def nearest(centroids: list[list[float]], norm: str) -> Column:
-    """``struct(distance, cluster)`` of the nearest centroid, with the tie rules."""
-    options = [
-        F.struct(
-            distance_expr(c, norm).alias("distance"),
-            F.lit(_sq_norm(c)).alias("sq_norm"),
-            F.lit(j).alias("cluster"),
-        )
-        for j, c in enumerate(centroids)
-    ]
-    best = F.array_min(F.array(*options))
-    return F.struct(best["distance"].alias("distance"), best["cluster"].alias("cluster"))
+        diff = f"(x{i} - {_double_literal(v)})"
+        terms.append(f"({diff} * {diff})" if norm == "l2" else f"abs{diff}")
+    return " + ".join(terms)
+
+
+def distance_expr(c: list[float], norm: str) -> Column:
+    return F.expr(distance_sql(c, norm))
+
+
+def _tie_order(centroids: list[list[float]]) -> list[int]:
+    """Centroid numbers in tie-break order: smaller sum of squares first, then smaller number."""
+    return sorted(range(len(centroids)), key=lambda j: (_sq_norm(centroids[j]), j))
+
+
+def with_nearest(
+    points_x: DataFrame, centroids: list[list[float]], norm: str, prefix: str = ""
+) -> DataFrame:
+    """Add ``{prefix}distance`` and ``{prefix}cluster`` of the nearest centroid.
+
+    Each distance is computed once as its own column; the nearest is their
+    ``least``, and its number is the first centroid, in tie-break order,
+    whose distance equals it. All plain arithmetic, so the projection stays
+    inside whole-stage code generation. The expressions are handed over as
+    SQL text: one call per projection however many centroids there are.
+    """
+    dcols = [f"_{prefix}d{j}" for j in range(len(centroids))]
+    dist = f"{prefix}distance"
+    with_d = points_x.selectExpr(
+        "*", *[f"{distance_sql(c, norm)} AS {name}" for c, name in zip(centroids, dcols)]
+    )
+    nearest_d = f"least({', '.join(dcols)})" if len(dcols) > 1 else dcols[0]
+    pick = ", ".join(f"CASE WHEN {dcols[j]} = {dist} THEN {j} END" for j in _tie_order(centroids))
+    keep = [c for c in points_x.columns]
+    return with_d.selectExpr("*", f"{nearest_d} AS {dist}").selectExpr(
+        *keep, dist, f"coalesce({pick}) AS {prefix}cluster"
+    )
 
 
 def assign(points_x: DataFrame, centroids: list[list[float]], norm: str = "l2") -> DataFrame:
     """Add ``cluster`` and ``distance`` (to the nearest centroid) to flattened points."""
     _check(norm)
-    best = nearest(centroids, norm)
-    return points_x.withColumn("_b", best).select(
-        *points_x.columns, F.col("_b.cluster").alias("cluster"), F.col("_b.distance").alias("distance")
-    )
+    return with_nearest(points_x, centroids, norm)
 
 
 @dataclass
@@ -192,16 +215,32 @@ def prepare_points(points: DataFrame, dim: int, id_col: str | None = "point_id")
 def rounds_frame(spark, rounds: list[Round]) -> DataFrame:
     """Rows (iteration, cluster, centroid) for a list of rounds."""
     data = [(r.iteration, j, [float(v) for v in c]) for r in rounds for j, c in enumerate(r.centroids)]
-    return spark.createDataFrame(data, "iteration int, cluster int, centroid array<double>")
+    return spark.createDataFrame(data, "iteration int, cluster int, centroid array<double>").coalesce(1)
 
 
 def costs_frame(spark, rounds: list[Round]) -> DataFrame:
-    return spark.createDataFrame([(r.iteration, float(r.cost)) for r in rounds], "iteration int, cost double")
+    return spark.createDataFrame([(r.iteration, float(r.cost)) for r in rounds], "iteration int, cost double").coalesce(1)
 
 
 # --- several k at once ----------------------------------------------------------------
 
 
+def _per_model(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str, dim: int) -> DataFrame:
+    """One row per (point, model) with the model's nearest cluster and distance."""
+    df = points_x.select(*coord_cols(dim))
+    picks = []
+    for m, c in sorted(models.items()):
+        df = with_nearest(df, c, norm, prefix=f"m{m}_")
+        picks.append(
+            F.struct(
+                F.lit(m).alias("model"),
+                F.col(f"m{m}_cluster").alias("cluster"),
+                F.col(f"m{m}_distance").alias("distance"),
+            )
+        )
+    return df.select(*coord_cols(dim), F.inline(F.array(*picks)))
+
+
 def kmeans_many(
     points_x: DataFrame, models: dict[int, list[list[float]]], iterations: int, norm: str = "l2"
 ) -> dict[int, list[list[float]]]:
@@ -214,12 +253,9 @@ def kmeans_many(
     current = {m: c for m, c in models.items() if c}
     dim = len(next(iter(current.values()))[0])
     for _ in range(iterations):
-        per_model = [
-            F.struct(F.lit(m).alias("model"), nearest(c, norm).alias("best")) for m, c in sorted(current.items())
-        ]
-        exploded = points_x.select(*coord_cols(dim), F.explode(F.array(*per_model)).alias("_m"))
         rows = (
-            exploded.groupBy(F.col("_m.model").alias("model"), F.col("_m.best.cluster").alias("cluster"))
+            _per_model(points_x, current, norm, dim)
+            .groupBy("model", "cluster")
             .agg(*[F.avg(c).alias(c) for c in coord_cols(dim)])
             .collect()
         )
@@ -233,11 +269,7 @@ def kmeans_many(
 def costs_many(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str = "l2") -> dict[int, float]:
     """Cost of every model's centroids in one pass."""
     dim = len(next(iter(models.values()))[0])
-    per_model = [
-        F.struct(F.lit(m).alias("model"), nearest(c, norm).alias("best")) for m, c in sorted(models.items())
-    ]
-    exploded = points_x.select(*coord_cols(dim), F.explode(F.array(*per_model)).alias("_m"))
-    rows = exploded.groupBy(F.col("_m.model").alias("model")).agg(F.sum("_m.best.distance").alias("cost")).collect()
+    rows = _per_model(points_x, models, norm, dim).groupBy("model").agg(F.sum("distance").alias("cost")).collect()
     return {r.model: r.cost for r in rows}
 
 
