@@ -16,11 +16,14 @@ product:
 1. count single items with a partially aggregated group-by;
 2. reduce every basket to its sorted, distinct, frequent items (a semi-join
    against the frequent items, broadcast only after a size check);
-3. carry ``(row_id, itemset, rest)`` rows, where ``rest`` holds the basket's
-   frequent items larger than the itemset's last one. Level c+1 explodes
-   ``rest``, counts the grown itemsets, and keeps only the rows whose itemset
-   is frequent, so each level emits only extensions of frequent itemsets by
-   frequent items.
+3. pairs are generated inside each basket row as two fixed-width columns and
+   counted;
+4. each basket's frequent pairs become an adjacency map (item -> larger items
+   it pairs frequently with). Level c+1 is the Apriori join inside each
+   basket: frequent c-sets sharing a prefix are grouped, and prefix + [u, v]
+   is a candidate only when (u, v) is a frequent pair of the basket. For
+   triples this is exactly the set whose three pairs are all frequent, so the
+   candidates stay close to the true itemsets instead of every extension.
 
 Counting is a partial aggregation, so an itemset held by a large share of all
 baskets (a blockbuster) is summed inside the input tasks. Every level is
@@ -33,7 +36,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.session import broadcast_if_small, cut_lineage
+from reelmine.session import broadcast_if_small, checkpoint_partitioned, cut_lineage
 
 
 def _present_items(items: Column, distinct_items: bool) -> Column:
@@ -65,9 +68,12 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
     """Each basket row reduced to its sorted distinct frequent items; rows with fewer
     than two such items are dropped (they cannot hold a frequent pair).
 
-    Columns: row_id, items. The result is checkpointed, which also fixes the
-    row ids.
+    Columns: row_id, items. The rows are hash-partitioned by row_id into an
+    explicit number of partitions (adaptive execution does not merge them, so a
+    small input that expands into many candidates keeps its parallelism) and
+    checkpointed, which also fixes the row ids.
     """
+    spark = baskets.sparkSession
     with_id = baskets.select(
         F.monotonically_increasing_id().alias("row_id"), _present_items(F.col("items"), True).alias("items")
     )
@@ -78,28 +84,60 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 2)
     )
-    return cut_lineage(grouped)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint_partitioned(grouped.repartition(n, "row_id"))
 
 
-def _seed_rows(prepared: DataFrame) -> DataFrame:
-    """Level-1 rows: every frequent item of a basket with the items after it."""
-    return prepared.select("row_id", "items", F.posexplode("items").alias("pos", "item")).select(
-        "row_id",
-        F.array("item").alias("itemset"),
-        F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1).alias("rest"),
+def basket_pairs(prepared: DataFrame) -> DataFrame:
+    """Every pair a < b of a prepared basket's items, generated inside the row.
+
+    Columns: row_id, a, b (two fixed-width columns, so counting them is a fast
+    hash aggregation).
+    """
+    pairs = F.flatten(
+        F.transform(
+            "items",
+            lambda x, i: F.transform(
+                F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias("a"), y.alias("b"))
+            ),
+        )
     )
+    return prepared.select("row_id", F.inline(pairs))
 
 
-def _grow(rows: DataFrame) -> DataFrame:
-    """Extend every itemset by each larger item of its basket."""
-    return (
-        rows.where(F.size("rest") > 0)
-        .select("row_id", "itemset", "rest", F.posexplode("rest").alias("pos", "item"))
-        .select(
-            "row_id",
-            F.concat("itemset", F.array("item")).alias("itemset"),
-            F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest"),
+def pair_adjacency(kept_pairs: DataFrame) -> DataFrame:
+    """Per basket row, a map from each item to the larger items it forms a frequent pair with.
+
+    Columns: row_id, adj (map<bigint, array<bigint>>). Its size per basket is
+    the number of frequent pairs in that basket.
+    """
+    by_item = kept_pairs.groupBy("row_id", "a").agg(F.array_sort(F.collect_list("b")).alias("nb"))
+    return by_item.groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("a", "nb"))).alias("adj"))
+
+
+def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """Apriori join inside each basket.
+
+    ``groups`` holds (row_id, prefix, tails): frequent sets of the basket that
+    share ``prefix``, with their sorted last items. A candidate is
+    ``prefix + [u, v]`` for tails u < v whose pair (u, v) is itself frequent in
+    the basket, so every candidate's two sets that drop u or v are frequent, and
+    so is its last pair. Columns: row_id, itemset.
+    """
+    def grown(u):
+        partners = F.array_intersect(
+            F.col("tails"), F.coalesce(F.try_element_at(F.col("adj"), u), F.array().cast("array<bigint>"))
         )
+        return F.transform(partners, lambda v: F.concat(F.col("prefix"), F.array(u, v)))
+
+    return groups.join(adjacency, "row_id").select(
+        "row_id", F.explode(F.flatten(F.transform("tails", grown))).alias("itemset")
+    )
+
+
+def _count(candidates: DataFrame, min_support: int) -> DataFrame:
+    return cut_lineage(
+        candidates.groupBy("itemset").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
     )
 
 
@@ -109,26 +147,37 @@ def frequent_itemsets_by_level(
     """Yield ``(size, itemsets)`` for size 1, 2, ... up to ``max_size``.
 
     Stops after ``max_size`` or at the first size with no frequent itemset.
-    Each yielded DataFrame has columns items, size, support and is already
-    materialized (persisted), so callers may write it as its own output.
+    Each yielded DataFrame has columns items, size, support and is
+    materialized (checkpointed), so callers may write it as its own output.
     """
     _check_support(min_support)
     if int(max_size) != max_size or max_size < 1:
         raise ValueError(f"maximum itemset size must be an integer of at least 1, got {max_size!r}")
     f1 = frequent_items(baskets, min_support, distinct_items).persist(StorageLevel.MEMORY_AND_DISK)
-    level1 = f1.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
-    yield 1, level1
+    yield 1, f1.select(F.array("item").alias("items"), F.lit(1).alias("size"), "support")
     if max_size < 2 or f1.isEmpty():
         return
-    rows = _seed_rows(frequent_baskets(baskets, f1))
-    for size in range(2, max_size + 1):
-        candidates = _grow(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        counted = (
-            candidates.groupBy("itemset")
-            .agg(F.count(F.lit(1)).alias("support"))
-            .where(F.col("support") >= min_support)
-        )
-        found = cut_lineage(counted)
+    prepared = frequent_baskets(baskets, f1)
+    pairs = basket_pairs(prepared)
+    f2 = cut_lineage(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")).where(
+        F.col("support") >= min_support
+    ))
+    if f2.isEmpty():
+        return
+    yield 2, f2.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "support")
+    if max_size < 3:
+        return
+    n = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept_pairs = pairs.join(broadcast_if_small(f2.select("a", "b")), ["a", "b"], "left_semi")
+    # Explicit partition counts keep the candidate expansion spread over tasks:
+    # adaptive execution would merge these small inputs into one partition.
+    adjacency = checkpoint_partitioned(pair_adjacency(kept_pairs).repartition(n, "row_id"))
+    groups = adjacency.select("row_id", F.explode("adj").alias("a", "tails")).select(
+        "row_id", F.array("a").alias("prefix"), "tails"
+    )
+    for size in range(3, max_size + 1):
+        candidates = _join_step(groups, adjacency).persist(StorageLevel.MEMORY_AND_DISK)
+        found = _count(candidates, min_support)
         if found.isEmpty():
             candidates.unpersist()
             return
@@ -136,10 +185,11 @@ def frequent_itemsets_by_level(
         if size == max_size:
             candidates.unpersist()
             return
-        rows = cut_lineage(
-            candidates.where(F.size("rest") > 0).join(
-                broadcast_if_small(found.select("itemset")), "itemset", "left_semi"
-            )
+        kept = candidates.join(broadcast_if_small(found.select("itemset")), "itemset", "left_semi")
+        groups = checkpoint_partitioned(
+            kept.groupBy("row_id", F.slice("itemset", 1, size - 1).alias("prefix"))
+            .agg(F.array_sort(F.collect_list(F.element_at("itemset", -1))).alias("tails"))
+            .repartition(n, "row_id")
         )
         candidates.unpersist()
 
@@ -159,11 +209,9 @@ def frequent_pairs(baskets: DataFrame, min_support: int, f1: DataFrame) -> DataF
     ``f1`` are the frequent items; a frequent pair can only join two of them.
     Columns: a, b, support.
     """
-    rows = _seed_rows(frequent_baskets(baskets, f1))
-    pairs = _grow(rows).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
-    return pairs.where(F.col("support") >= min_support).select(
-        F.col("itemset")[0].alias("a"), F.col("itemset")[1].alias("b"), "support"
-    )
+    pairs = basket_pairs(frequent_baskets(baskets, f1))
+    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
+    return counted.where(F.col("support") >= min_support)
 
 
 def association_rules_from(pairs: DataFrame, supports: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.session import cut_lineage
+from reelmine.session import checkpoint_partitioned
 
 
 def edges(links: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def partition_edges(weighted: DataFrame, partitions: int | None = None) -> DataF
     """Hash-partition weighted edges by ``src`` and checkpoint them for the rounds."""
     spark = weighted.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(weighted.repartition(n, "src"))
+    return checkpoint_partitioned(weighted.repartition(n, "src"))
 
 
 def pagerank_round(

@@ -40,13 +40,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder.
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     Iterative jobs call this so that a lost executor recomputes from the
-    checkpoint instead of replaying every earlier round.
+    written table instead of replaying every earlier step. The plan runs once
+    (a reliable ``checkpoint()`` would run it a second time to write its
+    files), and the table is compact, columnar Parquet.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/lineage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps ``df``'s output partitioning for later joins.
+
+    ``df`` is cached first so the checkpoint files are written from the cache
+    rather than by running the plan again.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
