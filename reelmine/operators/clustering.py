@@ -164,11 +164,10 @@ def _mean_update(assigned: DataFrame, dim: int) -> tuple[list[list[float]], floa
 
 
 def _median_update(assigned: DataFrame, dim: int) -> tuple[list[list[float]], float]:
-    cost = assigned.agg(F.sum("distance")).first()[0] or 0.0
-    med = exact_medians(assigned, dim).collect()
+    rows, cost = _exact_median_rows(assigned, dim)
     by_cluster: dict[int, list[float]] = {}
-    for r in med:
-        by_cluster.setdefault(r.cluster, [0.0] * dim)[r.dim] = r.median
+    for cluster, d, median in rows:
+        by_cluster.setdefault(cluster, [0.0] * dim)[d] = median
     return [by_cluster[c] for c in sorted(by_cluster)], cost
 
 
@@ -276,10 +275,14 @@ def costs_many(points_x: DataFrame, models: dict[int, list[list[float]]], norm:
 # --- medians -------------------------------------------------------------------------
 
 
-def _long_coords(assigned: DataFrame, dim: int) -> DataFrame:
-    return assigned.select(
-        "cluster", F.posexplode(F.array(*coord_cols(dim))).alias("dim", "v")
+def _long_coords(assigned: DataFrame, dim: int, with_distance: bool = False) -> DataFrame:
+    coords = assigned.select(
+        "cluster", *(["distance"] if with_distance else []), F.posexplode(F.array(*coord_cols(dim))).alias("dim", "v")
     )
+    if with_distance:
+        # the point's distance rides on its first coordinate only, so sums count it once
+        coords = coords.withColumn("distance", F.when(F.col("dim") == 0, F.col("distance")).otherwise(F.lit(0.0)))
+    return coords
 
 
 def approx_medians(assigned: DataFrame, dim: int, accuracy: int = 10_000) -> DataFrame:
@@ -294,50 +297,69 @@ def approx_medians(assigned: DataFrame, dim: int, accuracy: int = 10_000) -> Dat
     )
 
 
+def _exact_median_rows(assigned: DataFrame, dim: int, accuracy: int = 10_000):
+    """Exact medians as ``[(cluster, dim, median)]`` (k x d rows) and the summed distance.
+
+    Quantile summaries (bounded memory) first bracket the two middle ranks of
+    every (cluster, dim); the values inside the bracket are counted per
+    distinct value and only that narrow band is ordered, so no task ever sorts
+    a whole cluster. A group whose bracket misses a middle rank is redone over
+    its full range.
+    """
+    longf = _long_coords(assigned, dim, with_distance=True).persist(StorageLevel.MEMORY_AND_DISK)
+    delta = 3.0 / accuracy
+    quantiles = F.array(F.lit(max(0.0, 0.5 - delta)), F.lit(min(1.0, 0.5 + delta)))
+    brackets = (
+        longf.groupBy("cluster", "dim")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("v", quantiles, accuracy).alias("q"),
+            F.sum("distance").alias("cost"),
+        )
+        .select("cluster", "dim", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"), "cost")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        rows = _medians_in_band(longf, brackets.drop("cost")).collect()
+        cost = brackets.agg(F.sum("cost")).first()[0] or 0.0
+        done = [(r.cluster, r.dim, r.median) for r in rows if r.ok]
+        bad = [(r.cluster, r.dim, r.n) for r in rows if not r.ok]
+        if bad:
+            spark = assigned.sparkSession
+            wide = spark.createDataFrame(
+                [(c, d, n, float("-inf"), float("inf")) for c, d, n in bad],
+                "cluster int, dim int, n long, lo double, hi double",
+            )
+            done += [(r.cluster, r.dim, r.median) for r in _medians_in_band(longf, wide).collect()]
+    finally:
+        brackets.unpersist()
+        longf.unpersist()
+    return done, cost
+
+
 def exact_medians(assigned: DataFrame, dim: int, accuracy: int = 10_000) -> DataFrame:
     """Exact median per (cluster, dim), the mean of the two middle values for an even count.
 
-    Never sorts a whole cluster in one task: quantile summaries (bounded
-    memory) first bracket the middle ranks of every group, the values inside
-    the bracket are counted per distinct value, and only that narrow band is
-    ordered to find the middle ranks. A group whose bracket misses the
-    middle is redone over its full range. Columns: cluster, dim, median.
+    Columns: cluster, dim, median. See :func:`_exact_median_rows` for the plan.
     """
-    longf = _long_coords(assigned, dim).persist(StorageLevel.MEMORY_AND_DISK)
-    delta = 3.0 / accuracy
-    brackets = longf.groupBy("cluster", "dim").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", F.array(F.lit(max(0.0, 0.5 - delta)), F.lit(min(1.0, 0.5 + delta))), accuracy).alias(
-            "q"
-        ),
-    ).select("cluster", "dim", "n", F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi"))
-    result = _medians_in_band(longf, brackets)
-    bad = result.where(~F.col("ok")).select("cluster", "dim", "n")
-    if not bad.isEmpty():
-        wide = bad.select("cluster", "dim", "n", F.lit(float("-inf")).alias("lo"), F.lit(float("inf")).alias("hi"))
-        redo = _medians_in_band(longf, wide)
-        result = result.where("ok").unionByName(redo)
-    out = result.select("cluster", "dim", "median").persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    longf.unpersist()
-    return out
+    rows, _ = _exact_median_rows(assigned, dim, accuracy)
+    return assigned.sparkSession.createDataFrame(rows, "cluster int, dim int, median double")
 
 
 def _medians_in_band(longf: DataFrame, brackets: DataFrame) -> DataFrame:
     """Medians from the values inside each group's [lo, hi] band; ``ok`` is false when the
     band does not contain both middle ranks."""
-    b = F.broadcast(brackets)  # one row per (cluster, dim): k x d rows
+    b = F.broadcast(brackets.select("cluster", "dim", "n", "lo", "hi"))  # one row per (cluster, dim)
     tagged = longf.join(b, ["cluster", "dim"])
     below = tagged.where(F.col("v") < F.col("lo")).groupBy("cluster", "dim").agg(F.count(F.lit(1)).alias("below"))
     band = (
         tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("cluster", "dim", "v")
+        .groupBy("cluster", "dim", "n", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
     w = Window.partitionBy("cluster", "dim").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        band.join(F.broadcast(brackets.select("cluster", "dim", "n")), ["cluster", "dim"])
-        .join(F.broadcast(below), ["cluster", "dim"], "left")
+        band.join(F.broadcast(below), ["cluster", "dim"], "left")  # k x d rows at most
         .withColumn("below", F.coalesce("below", F.lit(0)))
         .withColumn("upto", F.sum("c").over(w) + F.col("below"))
         .withColumn("from", F.col("upto") - F.col("c"))
@@ -345,15 +367,11 @@ def _medians_in_band(longf: DataFrame, brackets: DataFrame) -> DataFrame:
     lo_rank = F.floor((F.col("n") - 1) / 2)
     hi_rank = F.floor(F.col("n") / 2)
     picked = ranked.groupBy("cluster", "dim").agg(
-        F.first("n").alias("n"),
-        F.min("from").alias("band_from"),
-        F.max("upto").alias("band_upto"),
         F.max(F.when((F.col("from") <= lo_rank) & (lo_rank < F.col("upto")), F.col("v"))).alias("a"),
         F.max(F.when((F.col("from") <= hi_rank) & (hi_rank < F.col("upto")), F.col("v"))).alias("b"),
     )
     return (
-        brackets.select("cluster", "dim", "n")
-        .join(picked.drop("n"), ["cluster", "dim"], "left")
+        b.join(picked, ["cluster", "dim"], "left")
         .select(
             "cluster",
             "dim",

@@ -242,3 +242,39 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
     )
+
+
+# --- saved outputs ---------------------------------------------------------------
+
+
+def parse_itemset_lines(lines: DataFrame) -> DataFrame:
+    """``i1,...,ik,support`` lines (as written by the itemset export) back into
+    items, size, support."""
+    t = split_commas(F.col("line"))
+    n = F.size(t)
+    return lines.where(all_integers(t) & (n >= 2)).select(
+        F.transform(F.slice(t, 1, n - 1), parse_integer).alias("items"),
+        (n - 1).cast("int").alias("size"),
+        parse_integer(F.element_at(t, -1)).alias("support"),
+    )
+
+
+def parse_rule_lines(lines: DataFrame) -> DataFrame:
+    """``a->b,confidence`` lines back into antecedent, consequent, confidence."""
+    m = r"\A(-?[0-9]+)->(-?[0-9]+),(.+)\z"
+    line = F.col("line")
+    return lines.where(line.rlike(m)).select(
+        F.regexp_extract(line, m, 1).cast("bigint").alias("antecedent"),
+        F.regexp_extract(line, m, 2).cast("bigint").alias("consequent"),
+        parse_decimal(F.regexp_extract(line, m, 3)).alias("confidence"),
+    )
+
+
+def parse_node_value_lines(lines: DataFrame, value: str = "rank", integer_value: bool = False) -> DataFrame:
+    """``node,value`` lines (ranks or out-degrees) back into node and ``value``."""
+    t = split_commas(F.col("line"))
+    check = is_integer_token if integer_value else is_decimal_token
+    parse = parse_integer if integer_value else parse_decimal
+    return lines.where((F.size(t) == 2) & is_integer_token(_tok(t, 0)) & check(_tok(t, 1))).select(
+        parse_integer(_tok(t, 0)).alias("node"), parse(_tok(t, 1)).alias(value)
+    )
