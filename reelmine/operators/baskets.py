@@ -88,13 +88,23 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
     return checkpoint_partitioned(grouped.repartition(n, "row_id"))
 
 
-def basket_pairs(prepared: DataFrame) -> DataFrame:
-    """Every pair a < b of a prepared basket's items, generated inside the row.
+# Baskets with more frequent items than this are split into blocks for pair generation.
+PAIR_BLOCK = 512
 
-    Columns: row_id, a, b (two fixed-width columns, so counting them is a fast
-    hash aggregation).
+
+def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Every pair a < b of a prepared basket's items. Columns: row_id, a, b.
+
+    Pairs of an ordinary basket are generated inside its row. A basket longer
+    than ``block`` items is cut into blocks of sorted items, and each pair of
+    blocks (i <= j) becomes its own row, spread round-robin over the tasks, so
+    a single huge basket's quadratic pair work is shared by many tasks instead
+    of one. Both paths give two fixed-width columns, so counting them is a
+    fast hash aggregation.
     """
-    pairs = F.flatten(
+    size = F.size("items")
+    short = prepared.where(size <= block)
+    pairs_in_row = F.flatten(
         F.transform(
             "items",
             lambda x, i: F.transform(
@@ -102,7 +112,39 @@ def basket_pairs(prepared: DataFrame) -> DataFrame:
             ),
         )
     )
-    return prepared.select("row_id", F.inline(pairs))
+    short_pairs = short.select("row_id", F.inline(pairs_in_row))
+
+    n_blocks = F.ceil(size / F.lit(block)).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda i: F.slice("items", i * block + 1, block))
+    block_pairs = F.flatten(
+        F.transform(
+            F.sequence(F.lit(0), n_blocks - 1),
+            lambda i: F.transform(
+                F.sequence(i, n_blocks - 1),
+                lambda j: F.struct(
+                    (i == j).alias("same"),
+                    F.element_at(blocks, i + 1).alias("left"),
+                    F.element_at(blocks, j + 1).alias("right"),
+                ),
+            ),
+        )
+    )
+    spark = prepared.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    long_rows = prepared.where(size > block).select("row_id", F.inline(block_pairs)).repartition(n)
+    within = F.flatten(
+        F.transform(
+            "left",
+            lambda x, i: F.transform(
+                F.slice("left", i + 2, F.size("left")), lambda y: F.struct(x.alias("a"), y.alias("b"))
+            ),
+        )
+    )
+    across = F.flatten(
+        F.transform("left", lambda x: F.transform("right", lambda y: F.struct(x.alias("a"), y.alias("b"))))
+    )
+    long_pairs = long_rows.select("row_id", F.inline(F.when(F.col("same"), within).otherwise(across)))
+    return short_pairs.unionByName(long_pairs)
 
 
 def pair_adjacency(kept_pairs: DataFrame) -> DataFrame:

@@ -83,3 +83,16 @@ def test_itemsets_equal_brute_force_on_small_baskets(spark, distinct):
                 want[c] = want.get(c, 0) + 1
     want = {k: v for k, v in want.items() if v >= 2}
     assert got == want
+
+
+def test_long_baskets_split_into_blocks_give_all_pairs(spark):
+    from itertools import combinations
+
+    from reelmine.operators import baskets as ops
+
+    # made-up prepared baskets: one long enough to be split into blocks, one short
+    long_items = list(range(1, 24))
+    prepared = spark.createDataFrame([(1, long_items), (2, [3, 7, 9])], "row_id long, items array<bigint>")
+    got = sorted((r.row_id, r.a, r.b) for r in ops.basket_pairs(prepared, block=5).collect())
+    want = sorted([(1, a, b) for a, b in combinations(long_items, 2)] + [(2, a, b) for a, b in combinations([3, 7, 9], 2)])
+    assert got == want
