@@ -17,13 +17,16 @@ Parallel edges are collapsed once into ``(src, dst, weight)`` with
 ``weight = multiplicity / out(src)``; the result is hash-partitioned by
 ``src`` and checkpointed, so every round joins it with the previous ranks
 without shuffling the edges again (only the one-row-per-node rank table moves).
-The per-node sum is a partially aggregated group-by, so a hub receiving a
-tenth of all links is summed inside the input tasks. A source with a very
-large out-degree is split by adaptive execution's skew-join handling.
+Sources with a very large out-degree are set apart: their edges are spread
+over all tasks and meet a broadcast of their few ranks, so no task holds a hot
+source alone. The per-node sum is a partially aggregated group-by, so a hub
+receiving a tenth of all links is summed inside the input tasks.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +50,48 @@ def weighted_edges(links: DataFrame, degrees: DataFrame) -> DataFrame:
     return mult.join(deg, "src").select("src", "dst", (F.col("m") / F.col("out_degree")).alias("weight"))
 
 
-def partition_edges(weighted: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition weighted edges by ``src`` and checkpoint them for the rounds."""
+@dataclass
+class PartitionedEdges:
+    """Weighted edges laid out for the rounds.
+
+    ``cold`` holds the edges of ordinary sources, hash-partitioned by src.
+    ``hot`` holds the edges of sources whose out-degree exceeds
+    ``edges / (4 * partitions)``, spread round-robin; there are at most
+    ``4 * partitions`` such sources, listed in ``hot_sources``, so their ranks
+    can always be broadcast.
+    """
+
+    cold: DataFrame
+    hot: DataFrame
+    hot_sources: DataFrame
+
+
+def partition_edges(
+    weighted: DataFrame, degrees: DataFrame, partitions: int | None = None
+) -> PartitionedEdges:
+    """Lay out weighted edges so that no task holds a hot source's edges alone.
+
+    Ordinary edges are hash-partitioned by ``src`` and checkpointed with that
+    partitioning, so each round joins them with the previous ranks without
+    moving them. Edges of hot sources (a source may hold a large share of all
+    edges) are spread over all tasks and joined with a broadcast of the few hot
+    ranks instead.
+    """
     spark = weighted.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint_partitioned(weighted.repartition(n, "src"))
+    total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+    threshold = max(1, total // (4 * n))
+    hot_sources = checkpoint_partitioned(
+        degrees.where(F.col("out_degree") > threshold).select(F.col("node").alias("src")).coalesce(1)
+    )
+    hot_src = F.broadcast(hot_sources)  # at most 4 * n rows: out-degrees above total / (4n)
+    cold = checkpoint_partitioned(weighted.join(hot_src, "src", "left_anti").repartition(n, "src"))
+    hot = checkpoint_partitioned(weighted.join(hot_src, "src", "left_semi").repartition(n))
+    return PartitionedEdges(cold, hot, hot_sources)
 
 
 def pagerank_round(
-    weighted: DataFrame, previous: DataFrame | None, n_sources: int, damping: float, iteration: int
+    edges: PartitionedEdges, previous: DataFrame | None, n_sources: int, damping: float, iteration: int
 ) -> DataFrame:
     """Ranks after round ``iteration`` from the previous round's ranks (None before round 1).
 
@@ -63,10 +99,15 @@ def pagerank_round(
     """
     base = (1.0 - damping) / n_sources
     if previous is None or iteration == 1:
-        contrib = weighted.select("dst", (F.col("weight") * F.lit(1.0 / n_sources)).alias("c"))
+        contrib = edges.cold.unionByName(edges.hot).select(
+            "dst", (F.col("weight") * F.lit(1.0 / n_sources)).alias("c")
+        )
     else:
         prev = previous.select(F.col("node").alias("src"), F.col("rank").alias("r"))
-        contrib = weighted.join(prev, "src", "left").select(
+        hot_ranks = F.broadcast(prev.join(F.broadcast(edges.hot_sources), "src", "left_semi"))
+        cold = edges.cold.join(prev, "src", "left")
+        hot = edges.hot.join(hot_ranks, "src", "left")
+        contrib = cold.unionByName(hot).select(
             "dst", (F.col("weight") * F.coalesce(F.col("r"), F.lit(base))).alias("c")
         )
     return contrib.groupBy(F.col("dst").alias("node")).agg(

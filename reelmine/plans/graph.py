@@ -46,7 +46,9 @@ def run_pagerank(
         n_sources = spark.read.parquet(f"{out}/out_degrees").count()
     if n_sources == 0:
         return 0
-    weighted = ops.partition_edges(spark.read.parquet(f"{out}/weighted_edges"))
+    weighted = ops.partition_edges(
+        spark.read.parquet(f"{out}/weighted_edges"), spark.read.parquet(f"{out}/out_degrees")
+    )
     last = done[-1] if done else 0
     previous = spark.read.parquet(f"{out}/ranks/iteration={last}") if last else None
     for t in range(last + 1, iterations + 1):

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine.plans import graph as jobs
 from tests.conftest import tables_dir
@@ -39,3 +40,38 @@ def test_resume_continues_after_last_round(spark, out_dir):
     assert sorted(r.iteration for r in spark.read.parquet(f"{out_dir}/rounds").collect()) == [1, 2, 3, 4]
     jobs.resume_pagerank(spark, d, out_dir, iterations=4)
     assert spark.read.parquet(f"{out_dir}/rounds").count() == 4
+
+
+def _brute_pagerank(edges, damping, rounds):
+    sources = sorted({s for s, _ in edges})
+    n = len(sources)
+    out = {}
+    for s, _ in edges:
+        out[s] = out.get(s, 0) + 1
+    has_in = {d for _, d in edges}
+    rank = {s: 1.0 / n for s in sources}
+    for t in range(1, rounds + 1):
+        nxt = {}
+        for s, d in edges:
+            r = rank.get(s, (1.0 - damping) / n) if t > 1 else 1.0 / n
+            nxt[d] = nxt.get(d, 0.0) + r / out[s]
+        rank = {v: (1.0 - damping) / n + damping * nxt.get(v, 0.0) for v in has_in}
+    return rank
+
+
+def test_hot_source_edges_match_brute_force(spark, out_dir):
+    import random
+
+    rng = random.Random(11)
+    # made-up multigraph: node 0 links out to a third of all edges; parallel and self links included
+    edges = [(0, rng.randrange(1, 300)) for _ in range(900)]
+    edges += [(rng.randrange(1, 300), rng.randrange(0, 300)) for _ in range(1800)]
+    edges += [(5, 5), (7, 8), (7, 8)]
+    links = spark.createDataFrame(edges + [(9, None)], "src long, dst long")
+    jobs.run_pagerank(spark, links, out_dir, 0.85, 4)
+    got = {r.node: r.rank for r in spark.read.parquet(f"{out_dir}/ranks/iteration=4").collect()}
+    want = _brute_pagerank(edges, 0.85, 4)
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+    hot = {r.src for r in spark.read.parquet(f"{out_dir}/out_degrees").where("out_degree > 100").select(F.col("node").alias("src")).collect()}
+    assert 0 in hot

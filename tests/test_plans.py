@@ -56,7 +56,7 @@ def test_pagerank_round_does_not_reshuffle_edges(spark):
     d = tables_dir("sf0.001")
     links = tables.links(spark, d)
     degrees = graph_ops.out_degrees(links)
-    weighted = graph_ops.partition_edges(graph_ops.weighted_edges(links, degrees))
+    weighted = graph_ops.partition_edges(graph_ops.weighted_edges(links, degrees), degrees)
     first = graph_ops.pagerank_round(weighted, None, 100, 0.8, 1)
     second = graph_ops.pagerank_round(weighted, first, 100, 0.8, 2)
     plan = _plan(second)
