@@ -72,6 +72,24 @@ def genre_period_average(ratings: DataFrame, genres: DataFrame, period_years: in
     )
 
 
+def genre_period_rating_histogram(ratings: DataFrame, genres: DataFrame, period_years: int = 5) -> DataFrame:
+    """Number of ratings per genre, period and rating value: the distribution behind
+    the genre/period averages, with the same genre rules.
+
+    Ratings are counted per (movie, period, value) before the catalog join.
+    Columns: genre, period, rating, n_ratings.
+    """
+    per_value = ratings.where(F.col("rating").isNotNull()).groupBy(
+        "movie_id", period_start(F.col("ts"), period_years).alias("period"), "rating"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    occ = broadcast_if_small(genre_occurrences(genres))
+    return (
+        per_value.join(occ, "movie_id")
+        .groupBy("genre", "period", "rating")
+        .agg(F.sum("n").alias("n_ratings"))
+    )
+
+
 def ratings_without_genres(ratings: DataFrame, genres: DataFrame) -> int:
     """Number of rated rows (non-null rating) whose movie has no genre row."""
     per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").count()

@@ -33,6 +33,17 @@ def genre_period_average(
     return result
 
 
+def genre_period_rating_histogram(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, period_years: int = 5
+) -> DataFrame:
+    """Count of ratings per genre, five-year period and rating value."""
+    out = output_dir(spark, "genre_period_rating_histogram", out_dir)
+    result = ops.genre_period_rating_histogram(
+        tables.ratings(spark, tables_dir), tables.movie_genres(spark, tables_dir), period_years
+    )
+    return save(result, f"{out}/genre_period_rating_histogram")
+
+
 def most_reviewed_by_genre(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, period_years: int = 5
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from tests.oracle import assert_same_rows, package_sql
 CASES = [
     "genre_period_average",
     "genre_period_movie_counts",
+    "genre_period_rating_histogram",
     "most_reviewed_by_genre",
     "genre_period_report",
     "export_most_reviewed_lines",
