@@ -16,30 +16,17 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(summary: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
-    """Cut every group of ``summary`` back to at most ``k`` positive counters."""
-    ordered = summary.sort_values(keys + ["n"], ascending=[True] * len(keys) + [False], kind="stable")
-    rank = ordered.groupby(keys, sort=False, dropna=False).cumcount()
-    kth = ordered.loc[rank == k, keys + ["n"]].rename(columns={"n": "_cut"})
-    if kth.empty:
-        return ordered
-    merged = ordered.merge(kth, on=keys, how="left")
-    merged["n"] = merged["n"] - merged["_cut"].fillna(0).astype("int64")
-    return merged.loc[merged["n"] > 0, keys + ["item", "n"]]
-
-
 def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: float) -> DataFrame:
     """Estimated counts of frequent items per group, each within ``error`` x group rows.
 
     Returns ``group_cols + [item_col, "estimate"]`` for the items that survive
-    in some task's summary, and ``group_cols + ["n_rows"]`` can be had from
-    :func:`group_totals`. Null items are not counted.
+    in some task's summary; :func:`group_totals` gives the rows per group.
+    Null items are not counted.
     """
     k = max(1, math.ceil(1.0 / error))
     src = df.select(*[F.col(c) for c in group_cols], F.col(item_col).alias("item")).where(
@@ -52,7 +39,29 @@ def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: fl
     keys = list(group_cols)
     gkeys = keys + ["item"]
 
+    # The task function and its helpers are nested so that they travel to the
+    # Python workers by value: workers need pandas, not this package.
     def summarize(batches):
+        import pandas as pd
+
+        def prune(summary):
+            """Cut every group back to at most k positive counters."""
+            if not keys:
+                if len(summary) <= k:
+                    return summary
+                ordered = summary.sort_values("n", ascending=False, kind="stable")
+                cut = int(ordered["n"].iloc[k])
+                ordered = ordered.assign(n=ordered["n"] - cut)
+                return ordered.loc[ordered["n"] > 0]
+            ordered = summary.sort_values(keys + ["n"], ascending=[True] * len(keys) + [False], kind="stable")
+            rank = ordered.groupby(keys, sort=False, dropna=False).cumcount()
+            kth = ordered.loc[rank == k, keys + ["n"]].rename(columns={"n": "_cut"})
+            if kth.empty:
+                return ordered
+            merged = ordered.merge(kth, on=keys, how="left")
+            merged["n"] = merged["n"] - merged["_cut"].fillna(0).astype("int64")
+            return merged.loc[merged["n"] > 0, gkeys + ["n"]]
+
         summary = None
         for pdf in batches:
             if pdf.empty:
@@ -65,7 +74,7 @@ def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: fl
                     .sum()
                     .reset_index()
                 )
-            summary = _prune(counted, keys, k) if keys else _prune_single(counted, k)
+            summary = prune(counted)
         if summary is not None and not summary.empty:
             yield summary[gkeys + ["n"]].astype({"n": "int64"})
 
@@ -77,15 +86,6 @@ def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: fl
     )
 
 
-def _prune_single(summary: pd.DataFrame, k: int) -> pd.DataFrame:
-    if len(summary) <= k:
-        return summary
-    ordered = summary.sort_values("n", ascending=False, kind="stable")
-    cut = int(ordered["n"].iloc[k])
-    ordered = ordered.assign(n=ordered["n"] - cut)
-    return ordered.loc[ordered["n"] > 0]
-
-
 def group_totals(df: DataFrame, group_cols: list[str], item_col: str) -> DataFrame:
     """Rows with a non-null item per group (a partially aggregated count)."""
     return df.where(F.col(item_col).isNotNull()).groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_rows"))
