@@ -225,19 +225,24 @@ def costs_frame(spark, rounds: list[Round]) -> DataFrame:
 
 
 def _per_model(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str, dim: int) -> DataFrame:
-    """One row per (point, model) with the model's nearest cluster and distance."""
-    df = points_x.select(*coord_cols(dim))
-    picks = []
-    for m, c in sorted(models.items()):
-        df = with_nearest(df, c, norm, prefix=f"m{m}_")
-        picks.append(
-            F.struct(
-                F.lit(m).alias("model"),
-                F.col(f"m{m}_cluster").alias("cluster"),
-                F.col(f"m{m}_distance").alias("distance"),
-            )
-        )
-    return df.select(*coord_cols(dim), F.inline(F.array(*picks)))
+    """One row per (point, model) with the model's nearest cluster and distance.
+
+    All models' distances are computed in one projection, their minima and
+    cluster numbers in a second, so the plan stays three projections deep
+    however many models run.
+    """
+    coords = coord_cols(dim)
+    dist_exprs, min_exprs, picks = [], [], []
+    for m, cents in sorted(models.items()):
+        names = [f"_m{m}_d{j}" for j in range(len(cents))]
+        dist_exprs += [f"{distance_sql(c, norm)} AS {n}" for c, n in zip(cents, names)]
+        nearest = f"least({', '.join(names)})" if len(names) > 1 else names[0]
+        pick = ", ".join(f"CASE WHEN {names[j]} = _m{m}_min THEN {j} END" for j in _tie_order(cents))
+        min_exprs.append(f"{nearest} AS _m{m}_min")
+        picks.append(f"named_struct('model', {m}, 'cluster', coalesce({pick}), 'distance', _m{m}_min)")
+    with_d = points_x.selectExpr(*coords, *dist_exprs)
+    with_min = with_d.selectExpr("*", *min_exprs)
+    return with_min.selectExpr(*coords, f"inline(array({', '.join(picks)}))")
 
 
 def kmeans_many(

@@ -181,17 +181,22 @@ def orphan_rated_movies(ratings: DataFrame, genres: DataFrame, titles: DataFrame
     ).where("no_genres OR no_title")
 
 
-def above_mean_count(scores: Column) -> Column:
-    """Count of a score line's elements strictly above the mean of its positive elements.
+def with_above_mean_count(rows: DataFrame, scores: str = "scores", out: str = "n_above") -> DataFrame:
+    """Add the count of a score line's elements strictly above the mean of its positive elements.
 
     Null elements are ignored; a line without a positive score (or a null or
-    empty line) counts 0.
+    empty line) counts 0. The mean enters the comparison as an argument
+    (``zip_with`` against ``array_repeat(mean)``), so it is evaluated once per
+    line and the pass over the line stays linear even when the optimizer
+    merges the projections.
     """
-    positive = F.filter(scores, lambda x: x > 0)
+    values = F.col(scores)
+    positive = F.filter(values, lambda x: x > 0)
     n_pos = F.coalesce(F.size(positive), F.lit(0))
     mean = F.aggregate(positive, F.lit(0.0), lambda acc, x: acc + x) / n_pos
-    above = F.size(F.filter(scores, lambda x: x > mean))
-    return F.when(n_pos > 0, above).otherwise(F.lit(0)).cast("bigint")
+    flags = F.zip_with(values, F.array_repeat(mean, F.size(values)), lambda x, m: x > m)
+    above = F.size(F.filter(flags, lambda b: b))
+    return rows.withColumn(out, F.when(n_pos > 0, above).otherwise(F.lit(0)).cast("bigint"))
 
 
 def above_average_counts(score_rows: DataFrame) -> DataFrame:
@@ -200,7 +205,8 @@ def above_average_counts(score_rows: DataFrame) -> DataFrame:
     The per-line count is computed in place on each row; the per-user sum is a
     partially aggregated group-by. Columns: user_id, n_above.
     """
-    return score_rows.groupBy("user_id").agg(F.sum(above_mean_count(F.col("scores"))).alias("n_above"))
+    per_line = with_above_mean_count(score_rows.select("user_id", "scores"), out="_n")
+    return per_line.groupBy("user_id").agg(F.sum("_n").alias("n_above"))
 
 
 def above_average_from_ratings(ratings: DataFrame) -> DataFrame:

@@ -235,7 +235,7 @@ def stream_above_average_counts(
     """Each user's count of scores above their own line's positive mean, kept current."""
     out = output_dir(spark, "stream_above_average_counts", out_dir)
     rows = _source(spark, tables_dir, "score_rows", source, max_files_per_trigger)
-    sums = rows.groupBy("user_id").agg(F.sum(rating_ops.above_mean_count(F.col("scores"))).alias("n_above"))
+    sums = rating_ops.with_above_mean_count(rows, out="_n").groupBy("user_id").agg(F.sum("_n").alias("n_above"))
     schema = _schema(ABOVE)
     _run(sums, out, _upsert(f"{out}/above_average_counts", schema, ["user_id"]), "update", trigger_once)
     return sinks.read_snapshot(spark, f"{out}/above_average_counts", schema)
