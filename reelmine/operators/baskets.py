@@ -65,13 +65,19 @@ def _check_support(min_support: int) -> None:
 
 
 def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
-    """Each basket row reduced to its sorted distinct frequent items; rows with fewer
-    than two such items are dropped (they cannot hold a frequent pair).
-
-    Columns: row_id, items. The rows are hash-partitioned by row_id into an
-    explicit number of partitions (adaptive execution does not merge them, so a
-    small input that expands into many candidates keeps its parallelism) and
-    checkpointed, which also fixes the row ids.
+    """Distinct baskets reduced to their sorted distinct frequent items, with weights.
+
+    Each basket row is cut to its frequent items; rows with fewer than two such
+    items are dropped (they cannot hold a frequent pair). Identical reduced
+    baskets are then collapsed into one row whose ``weight`` is their number of
+    rows, so repeated rows (a re-delivered basket may make up a large share of
+    the table) generate their candidates once and are counted by weight; the
+    collapse is a partially aggregated group-by.
+
+    Columns: row_id, items, weight. The rows are hash-partitioned by row_id
+    into an explicit number of partitions (adaptive execution does not merge
+    them, so a small input that expands into many candidates keeps its
+    parallelism) and checkpointed, which also fixes the row ids.
     """
     spark = baskets.sparkSession
     with_id = baskets.select(
@@ -79,13 +85,15 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
     )
     exploded = with_id.select("row_id", F.explode("items").alias("item"))
     kept = exploded.join(broadcast_if_small(f1.select("item")), "item", "left_semi")
-    grouped = (
+    reduced = (
         kept.groupBy("row_id")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
         .where(F.size("items") >= 2)
     )
+    distinct = reduced.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return checkpoint_partitioned(grouped.repartition(n, "row_id"))
+    numbered = distinct.select(F.monotonically_increasing_id().alias("row_id"), "items", "weight")
+    return checkpoint_partitioned(numbered.repartition(n, "row_id"))
 
 
 # Baskets with more frequent items than this are split into blocks for pair generation.
@@ -93,7 +101,7 @@ PAIR_BLOCK = 512
 
 
 def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
-    """Every pair a < b of a prepared basket's items. Columns: row_id, a, b.
+    """Every pair a < b of a prepared basket's items. Columns: row_id, weight, a, b.
 
     Pairs of an ordinary basket are generated inside its row. A basket longer
     than ``block`` items is cut into blocks of sorted items, and each pair of
@@ -112,7 +120,7 @@ def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
             ),
         )
     )
-    short_pairs = short.select("row_id", F.inline(pairs_in_row))
+    short_pairs = short.select("row_id", "weight", F.inline(pairs_in_row))
 
     n_blocks = F.ceil(size / F.lit(block)).cast("int")
     blocks = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda i: F.slice("items", i * block + 1, block))
@@ -131,7 +139,7 @@ def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     )
     spark = prepared.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    long_rows = prepared.where(size > block).select("row_id", F.inline(block_pairs)).repartition(n)
+    long_rows = prepared.where(size > block).select("row_id", "weight", F.inline(block_pairs)).repartition(n)
     within = F.flatten(
         F.transform(
             "left",
@@ -143,18 +151,20 @@ def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     across = F.flatten(
         F.transform("left", lambda x: F.transform("right", lambda y: F.struct(x.alias("a"), y.alias("b"))))
     )
-    long_pairs = long_rows.select("row_id", F.inline(F.when(F.col("same"), within).otherwise(across)))
+    long_pairs = long_rows.select("row_id", "weight", F.inline(F.when(F.col("same"), within).otherwise(across)))
     return short_pairs.unionByName(long_pairs)
 
 
 def pair_adjacency(kept_pairs: DataFrame) -> DataFrame:
     """Per basket row, a map from each item to the larger items it forms a frequent pair with.
 
-    Columns: row_id, adj (map<bigint, array<bigint>>). Its size per basket is
+    Columns: row_id, weight, adj (map<bigint, array<bigint>>). Its size per basket is
     the number of frequent pairs in that basket.
     """
-    by_item = kept_pairs.groupBy("row_id", "a").agg(F.array_sort(F.collect_list("b")).alias("nb"))
-    return by_item.groupBy("row_id").agg(F.map_from_entries(F.collect_list(F.struct("a", "nb"))).alias("adj"))
+    by_item = kept_pairs.groupBy("row_id", "weight", "a").agg(F.array_sort(F.collect_list("b")).alias("nb"))
+    return by_item.groupBy("row_id", "weight").agg(
+        F.map_from_entries(F.collect_list(F.struct("a", "nb"))).alias("adj")
+    )
 
 
 def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -164,7 +174,7 @@ def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
     share ``prefix``, with their sorted last items. A candidate is
     ``prefix + [u, v]`` for tails u < v whose pair (u, v) is itself frequent in
     the basket, so every candidate's two sets that drop u or v are frequent, and
-    so is its last pair. Columns: row_id, itemset.
+    so is its last pair. Columns: row_id, weight, itemset.
     """
     def grown(u):
         partners = F.array_intersect(
@@ -173,13 +183,13 @@ def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
         return F.transform(partners, lambda v: F.concat(F.col("prefix"), F.array(u, v)))
 
     return groups.join(adjacency, "row_id").select(
-        "row_id", F.explode(F.flatten(F.transform("tails", grown))).alias("itemset")
+        "row_id", "weight", F.explode(F.flatten(F.transform("tails", grown))).alias("itemset")
     )
 
 
 def _count(candidates: DataFrame, min_support: int) -> DataFrame:
     return cut_lineage(
-        candidates.groupBy("itemset").agg(F.count(F.lit(1)).alias("support")).where(F.col("support") >= min_support)
+        candidates.groupBy("itemset").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
     )
 
 
@@ -201,9 +211,9 @@ def frequent_itemsets_by_level(
         return
     prepared = frequent_baskets(baskets, f1)
     pairs = basket_pairs(prepared)
-    f2 = cut_lineage(pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support")).where(
-        F.col("support") >= min_support
-    ))
+    f2 = cut_lineage(
+        pairs.groupBy("a", "b").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
+    )
     if f2.isEmpty():
         return
     yield 2, f2.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "support")
@@ -252,7 +262,7 @@ def frequent_pairs(baskets: DataFrame, min_support: int, f1: DataFrame) -> DataF
     Columns: a, b, support.
     """
     pairs = basket_pairs(frequent_baskets(baskets, f1))
-    counted = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("support"))
+    counted = pairs.groupBy("a", "b").agg(F.sum("weight").alias("support"))
     return counted.where(F.col("support") >= min_support)
 
 

@@ -92,7 +92,19 @@ def test_long_baskets_split_into_blocks_give_all_pairs(spark):
 
     # made-up prepared baskets: one long enough to be split into blocks, one short
     long_items = list(range(1, 24))
-    prepared = spark.createDataFrame([(1, long_items), (2, [3, 7, 9])], "row_id long, items array<bigint>")
+    prepared = spark.createDataFrame(
+        [(1, long_items, 1), (2, [3, 7, 9], 3)], "row_id long, items array<bigint>, weight long"
+    )
     got = sorted((r.row_id, r.a, r.b) for r in ops.basket_pairs(prepared, block=5).collect())
     want = sorted([(1, a, b) for a, b in combinations(long_items, 2)] + [(2, a, b) for a, b in combinations([3, 7, 9], 2)])
     assert got == want
+
+
+def test_repeated_baskets_count_once_per_row(spark):
+    from reelmine.operators import baskets as ops
+
+    # made-up table where one basket is re-delivered many times
+    data = [("7", [1, 2, 3])] * 40 + [("8", [1, 2]), ("9", [2, 3, 3]), ("10", [3, 1, 2, None])]
+    df = spark.createDataFrame(data, "basket_id string, items array<bigint>")
+    got = {tuple(r.items): r.support for r in ops.frequent_itemsets(df, 2, 3).collect()}
+    assert got[(1, 2, 3)] == 41 and got[(1, 2)] == 42 and got[(2, 3)] == 42 and got[(3,)] == 43
