@@ -52,10 +52,12 @@ def run_kmeans(
     norm: str = "l2",
     update: str = "mean",
     stop_after: int | None = None,
+    on_round=None,
 ) -> list[ops.Round]:
     """Run (or resume) k-means into ``out``; returns all completed rounds.
 
     ``stop_after`` ends the run after that round, as a stopped job would.
+    ``on_round(round)`` runs after each round is recorded (extra outputs).
     """
     init = ops.initial_centroids(centroids, k)
     dim = len(init[0])
@@ -72,6 +74,8 @@ def run_kmeans(
             )
             ops.costs_frame(spark, [rnd]).write.mode("append").parquet(f"{out}/costs")
             done.append(rnd)
+            if on_round is not None:
+                on_round(rnd)
             if stop_after is not None and rnd.iteration >= stop_after:
                 break
     finally:

@@ -161,15 +161,17 @@ def text_kmeans(
         feed_lines(spark, tables_dir, "points"), "line_id"
     ).select("line_id", F.lit("points").alias("feed"), "line")
     save(parsed.rejects.unionByName(wrong_dim), f"{out}/rejects/points")
-    rounds = run_kmeans(spark, points, cents, f"{out}/kmeans", k, iterations)
-    for rnd in rounds:
+
+    def write_round(rnd) -> None:
         frame = cluster_ops.rounds_frame(spark, [rnd])
         sinks.write_lines(
             frame.orderBy("cluster").select(sinks.vector_line(F.col("centroid")).alias("line")),
             f"{out}/lines/centroids/iteration={rnd.iteration}",
         )
-    costs = spark.read.parquet(f"{out}/kmeans/costs").orderBy("iteration")
-    sinks.write_lines(costs.select(sinks.plain_decimal(F.col("cost")).alias("line")).coalesce(1), f"{out}/lines/costs")
+        cost = cluster_ops.costs_frame(spark, [rnd]).select(sinks.plain_decimal(F.col("cost")).alias("value"))
+        cost.write.mode("append").text(f"{out}/lines/costs")
+
+    run_kmeans(spark, points, cents, f"{out}/kmeans", k, iterations, on_round=write_round)
     return spark.read.parquet(f"{out}/kmeans/centroids").select(
         F.col("iteration").cast("int"), F.col("cluster").cast("int"), "centroid"
     )
