@@ -225,12 +225,12 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
     One pass over ``raw``: the rule is chosen per row by its feed column.
     """
-    verdict = F.lit(False)
+    accepted = F.lit(False)
     for feed, rule in reversed(list(RULES.items())):
-        verdict = F.when(F.col("feed") == feed, F.coalesce(rule(F.col("line")), F.lit(False))).otherwise(
-            verdict
+        accepted = F.when(F.col("feed") == feed, F.coalesce(rule(F.col("line")), F.lit(False))).otherwise(
+            accepted
         )
-    return raw.where(~verdict).select("line_id", "feed", "line")
+    return raw.where(~accepted).select("line_id", "feed", "line")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
