@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def _context(spark: SparkSession):
+    """The SparkContext when the session has one (not under Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
@@ -20,17 +28,19 @@ def work_dir(spark: SparkSession) -> str:
     warehouse, which is shared storage on a cluster, and registers it as the
     checkpoint folder.
     """
+    sc = _context(spark)
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if sc is not None and not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = warehouse.rstrip("/") + "/_reelmine_work"
-    spark.sparkContext.setCheckpointDir(folder)
+    if sc is not None:
+        sc.setCheckpointDir(folder)
     return folder
 
 
