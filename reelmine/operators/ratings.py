@@ -63,7 +63,20 @@ def genre_period_average(ratings: DataFrame, genres: DataFrame, period_years: in
 
     Columns: genre, period, avg_rating.
     """
-    stats = movie_period_stats(ratings.where(F.col("rating").isNotNull()), period_years)
+    return average_from_stats(rated_stats(ratings, period_years), genres)
+
+
+def rated_stats(ratings: DataFrame, period_years: int = 5) -> DataFrame:
+    """Per (movie_id, period) of the rows with a rating: n_rows, n_rated, sum_rating.
+
+    A catalog-sized aggregate; jobs persist it and derive both the averages and
+    the count of ratings without a genre row from it, so ratings are read once.
+    """
+    return movie_period_stats(ratings.where(F.col("rating").isNotNull()), period_years)
+
+
+def average_from_stats(stats: DataFrame, genres: DataFrame) -> DataFrame:
+    """Genre/period averages from :func:`rated_stats`."""
     occ = broadcast_if_small(genre_occurrences(genres))
     return (
         stats.join(occ, "movie_id")
@@ -72,6 +85,12 @@ def genre_period_average(ratings: DataFrame, genres: DataFrame, period_years: in
     )
 
 
+def missing_genre_count(stats: DataFrame, genres: DataFrame) -> int:
+    """Rated rows of :func:`rated_stats` whose movie has no genre row."""
+    row = stats.join(genres.select("movie_id"), "movie_id", "left_anti").agg(F.sum("n_rated")).first()
+    return int(row[0] or 0)
+
+
 def genre_period_rating_histogram(ratings: DataFrame, genres: DataFrame, period_years: int = 5) -> DataFrame:
     """Number of ratings per genre, period and rating value: the distribution behind
     the genre/period averages, with the same genre rules.
@@ -92,9 +111,7 @@ def genre_period_rating_histogram(ratings: DataFrame, genres: DataFrame, period_
 
 def ratings_without_genres(ratings: DataFrame, genres: DataFrame) -> int:
     """Number of rated rows (non-null rating) whose movie has no genre row."""
-    per_movie = ratings.where(F.col("rating").isNotNull()).groupBy("movie_id").count()
-    row = per_movie.join(genres.select("movie_id"), "movie_id", "left_anti").agg(F.sum("count")).first()
-    return int(row[0] or 0)
+    return missing_genre_count(rated_stats(ratings), genres)
 
 
 def _winner_key(count: Column, title: Column, movie_id: Column) -> Column:

@@ -25,11 +25,14 @@ def genre_period_average(
 ) -> DataFrame:
     """Average rating per genre and five-year period; reports ratings lacking a genre row."""
     out = output_dir(spark, "genre_period_average", out_dir)
-    r, g = tables.ratings(spark, tables_dir), tables.movie_genres(spark, tables_dir)
-    result = save(ops.genre_period_average(r, g, period_years), f"{out}/genre_period_average")
-    write_report(
-        spark, out, "genre_period_average", {"ratings_without_genres": ops.ratings_without_genres(r, g)}
-    )
+    g = tables.movie_genres(spark, tables_dir)
+    stats = ops.rated_stats(tables.ratings(spark, tables_dir), period_years).persist()
+    try:
+        result = save(ops.average_from_stats(stats, g), f"{out}/genre_period_average")
+        missing = ops.missing_genre_count(stats, g)
+    finally:
+        stats.unpersist()
+    write_report(spark, out, "genre_period_average", {"ratings_without_genres": missing})
     return result
 
 

@@ -36,14 +36,21 @@ def text_genre_period_average(
     out = output_dir(spark, "text_genre_period_average", out_dir)
     r = _parse(spark, tables_dir, out, "ratings", parsers.parse_rating_lines, "ratings")
     g = _parse(spark, tables_dir, out, "genres", parsers.parse_genre_lines, "movie_genres")
-    result = save(rating_ops.genre_period_average(r, g, period_years), f"{out}/genre_period_average")
+    stats = rating_ops.rated_stats(r, period_years).persist()
+    try:
+        result = save(rating_ops.average_from_stats(stats, g), f"{out}/genre_period_average")
+        missing = rating_ops.missing_genre_count(stats, g)
+    finally:
+        stats.unpersist()
     sinks.write_lines(
-        result.select(sinks.join_fields(F.col("genre"), F.col("period"), F.col("avg_rating")).alias("line")),
+        result.select(
+            F.concat_ws(",", "genre", F.col("period").cast("string"), sinks.plain_decimal(F.col("avg_rating"))).alias(
+                "line"
+            )
+        ),
         f"{out}/lines",
     )
-    write_report(
-        spark, out, "text_genre_period_average", {"ratings_without_genres": rating_ops.ratings_without_genres(r, g)}
-    )
+    write_report(spark, out, "text_genre_period_average", {"ratings_without_genres": missing})
     return result
 
 

@@ -26,3 +26,27 @@ def test_rating_job_matches_sql(spark, out_dir, name, scale):
     d = tables_dir(scale)
     result = getattr(jobs, name)(spark, d, out_dir)
     assert_same_rows(result, package_sql("reelmine.plans", name), d)
+
+
+def test_reports_count_rows_missing_from_catalogs(spark, out_dir):
+    from reelmine.plans.common import read_report
+    from tests.oracle import duck_rows
+
+    d = tables_dir("odd")
+    rating_jobs = jobs
+    rating_jobs.genre_period_average(spark, d, f"{out_dir}/a")
+    missing = read_report(spark, f"{out_dir}/a")["ratings_without_genres"]
+    _, rows = duck_rows(
+        "SELECT count(*) FROM ratings r WHERE rating IS NOT NULL "
+        "AND NOT EXISTS (SELECT 1 FROM movie_genres g WHERE g.movie_id = r.movie_id)",
+        d,
+    )
+    assert missing == rows[0][0]
+    rating_jobs.orphan_rated_movies(spark, d, f"{out_dir}/b")
+    affected = read_report(spark, f"{out_dir}/b")["affected_rating_rows"]
+    _, rows = duck_rows(
+        "SELECT count(*) FROM ratings r WHERE NOT EXISTS (SELECT 1 FROM movie_genres g WHERE g.movie_id = r.movie_id) "
+        "OR NOT EXISTS (SELECT 1 FROM movie_titles t WHERE t.movie_id = r.movie_id)",
+        d,
+    )
+    assert affected == rows[0][0]
