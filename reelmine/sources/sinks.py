@@ -139,3 +139,59 @@ def upsert_snapshot(
     base = read_snapshot(spark, table, schema, below[-1]) if below else spark.createDataFrame([], schema)
     kept = base.join(changes.select(*keys), keys, "left_anti")
     commit_snapshot(kept.unionByName(changes.select(*schema.fieldNames())), table, version)
+
+
+# --- change-log tables ------------------------------------------------------------------
+#
+# A change-log table keeps the rows a micro-batch changed under
+# ``changes/batch=<id>`` and, after a compaction, the whole state as of batch
+# ``u`` under ``base/upto=<u>``. Writing a batch's changes costs only those
+# rows; a replayed batch overwrites its own folder, so each batch counts once.
+# Readers take, per key, the row of the latest batch.
+
+
+def append_changes(changes: DataFrame, table: str, batch_id: int) -> None:
+    """Record the full new rows of the keys that micro-batch ``batch_id`` changed."""
+    changes.write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+
+
+def _latest_base(spark, table: str) -> int | None:
+    try:
+        rows = spark.read.parquet(f"{table}/base").select("upto").distinct().collect()
+    except AnalysisException:
+        return None
+    return max(r.upto for r in rows) if rows else None
+
+
+def read_latest(
+    spark, table: str, schema: T.StructType, keys: list[str], restrict: DataFrame | None = None
+) -> DataFrame:
+    """Current rows of a change-log table: per key, the row of the latest batch.
+
+    ``restrict`` (a DataFrame of key columns) limits the read to those keys
+    before the per-key pick.
+    """
+    upto = _latest_base(spark, table)
+    parts = []
+    if upto is not None:
+        base = spark.read.schema(schema).parquet(f"{table}/base/upto={upto}")
+        parts.append(base.withColumn("batch", F.lit(upto).cast("long")))
+    try:
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
+        changes = spark.read.schema(with_batch).parquet(f"{table}/changes")
+        parts.append(changes.where(F.col("batch") > upto) if upto is not None else changes)
+    except AnalysisException:
+        pass
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if restrict is not None:
+        rows = rows.join(restrict, restrict.columns, "left_semi")
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.fieldNames())
+
+
+def compact_changes(spark, table: str, schema: T.StructType, keys: list[str], upto: int) -> None:
+    """Write the state as of batch ``upto`` as a base that later reads start from."""
+    read_latest(spark, table, schema, keys).write.mode("overwrite").parquet(f"{table}/base/upto={upto}")

@@ -3,10 +3,11 @@
 Every job reads its table as a stream of appended Parquet files, keeps its
 running aggregates in Spark's state store (checkpointed under
 ``{out}/_checkpoint``), and after each micro-batch merges the changed rows
-into a snapshot table (:mod:`reelmine.sources.sinks`), versioned by batch
-id. A batch that is replayed after a failure rewrites the same version from
-the same base, so a restart neither loses nor double-counts rows. The result
-after all rows have arrived equals the batch job's.
+into a change-log table (:mod:`reelmine.sources.sinks`): only the rows the
+batch changed are written, under the batch id, and readers take the latest
+row per key. A batch that is replayed after a failure rewrites its own
+folder, so a restart neither loses nor double-counts rows. The result after
+all rows have arrived equals the batch job's.
 
 ``trigger_once=True`` (the default) processes everything available and
 stops, in as many micro-batches as ``max_files_per_trigger`` gives; with
@@ -71,11 +72,21 @@ def _run(
     return query
 
 
+# Every this many micro-batches a change-log table is compacted into a new base.
+COMPACT_EVERY = 100
+
+
+def _record(batch: DataFrame, table: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
+    sinks.append_changes(batch.select(*schema.fieldNames()), table, batch_id)
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        sinks.compact_changes(batch.sparkSession, table, schema, keys, batch_id)
+
+
 def _upsert(table: str, schema: T.StructType, keys: list[str]):
+    """foreachBatch function recording each micro-batch's changed rows in a change-log table."""
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        sinks.upsert_snapshot(batch.sparkSession, table, schema, batch, keys, batch_id + 1)
-        batch.unpersist()
+        _record(batch, table, schema, keys, batch_id)
 
     return on_batch
 
@@ -107,7 +118,7 @@ def stream_out_degrees(
     )
     schema = _schema(OUT_DEGREES)
     _run(counts, out, _upsert(f"{out}/out_degrees", schema, ["node"]), "update", trigger_once)
-    return sinks.read_snapshot(spark, f"{out}/out_degrees", schema)
+    return sinks.read_latest(spark, f"{out}/out_degrees", schema, ["node"])
 
 
 # --- ratings --------------------------------------------------------------------------
@@ -136,7 +147,7 @@ def stream_genre_period_average(
     )
     schema = _schema(GENRE_PERIOD_SUMS)
     _run(sums, out, _upsert(f"{out}/sums", schema, ["genre", "period"]), "update", trigger_once)
-    snap = sinks.read_snapshot(spark, f"{out}/sums", schema)
+    snap = sinks.read_latest(spark, f"{out}/sums", schema, ["genre", "period"])
     return snap.select("genre", "period", (F.col("sum_rating") / F.col("n_rated")).alias("avg_rating"))
 
 
@@ -173,16 +184,15 @@ def stream_most_reviewed_by_genre(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         s = batch.sparkSession
-        version = batch_id + 1
-        sinks.upsert_snapshot(s, counts_table, count_schema, batch, ["period", "genre", "movie_id"], version)
+        _record(batch, counts_table, count_schema, ["period", "genre", "movie_id"], batch_id)
         touched = batch.select("period", "genre").distinct()
-        current = sinks.read_snapshot(s, counts_table, count_schema, version).join(touched, ["period", "genre"], "left_semi")
+        current = sinks.read_latest(s, counts_table, count_schema, ["period", "genre", "movie_id"], touched)
         picked = rating_ops.pick_most_reviewed(current, titles).select(*result_schema.fieldNames())
-        sinks.upsert_snapshot(s, result_table, result_schema, picked, ["period", "genre"], version)
+        _record(picked, result_table, result_schema, ["period", "genre"], batch_id)
         batch.unpersist()
 
     _run(counts, out, on_batch, "update", trigger_once)
-    return sinks.read_snapshot(spark, result_table, result_schema)
+    return sinks.read_latest(spark, result_table, result_schema, ["period", "genre"])
 
 
 PAIR_COUNTS = "user_id string, movie_id bigint, n bigint"
@@ -207,18 +217,17 @@ def stream_build_baskets(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         s = batch.sparkSession
-        version = batch_id + 1
-        sinks.upsert_snapshot(s, pairs_table, pair_schema, batch, ["user_id", "movie_id"], version)
+        _record(batch, pairs_table, pair_schema, ["user_id", "movie_id"], batch_id)
         touched = batch.select("user_id").distinct()
-        current = sinks.read_snapshot(s, pairs_table, pair_schema, version).join(touched, "user_id", "left_semi")
+        current = sinks.read_latest(s, pairs_table, pair_schema, ["user_id", "movie_id"], touched)
         grouped = current.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("movie_id", "n"))).alias("_s"))
         items = F.flatten(F.transform("_s", lambda e: F.array_repeat(e["movie_id"], e["n"].cast("int"))))
         rebuilt = grouped.select(F.col("user_id").alias("basket_id"), items.alias("items"))
-        sinks.upsert_snapshot(s, baskets_table, basket_schema, rebuilt, ["basket_id"], version)
+        _record(rebuilt, baskets_table, basket_schema, ["basket_id"], batch_id)
         batch.unpersist()
 
     _run(pairs, out, on_batch, "update", trigger_once)
-    return sinks.read_snapshot(spark, baskets_table, basket_schema)
+    return sinks.read_latest(spark, baskets_table, basket_schema, ["basket_id"])
 
 
 ABOVE = "user_id string, n_above bigint"
@@ -238,7 +247,7 @@ def stream_above_average_counts(
     sums = rating_ops.with_above_mean_count(rows, out="_n").groupBy("user_id").agg(F.sum("_n").alias("n_above"))
     schema = _schema(ABOVE)
     _run(sums, out, _upsert(f"{out}/above_average_counts", schema, ["user_id"]), "update", trigger_once)
-    return sinks.read_snapshot(spark, f"{out}/above_average_counts", schema)
+    return sinks.read_latest(spark, f"{out}/above_average_counts", schema, ["user_id"])
 
 
 CURRENT = "user_id string, movie_id bigint, rating double, ts bigint"
@@ -265,14 +274,11 @@ def stream_current_ratings(
     table = f"{out}/current_ratings"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.ts").alias("ts")
-        ).persist()
-        sinks.upsert_snapshot(rows.sparkSession, table, schema, rows, ["user_id", "movie_id"], batch_id + 1)
-        rows.unpersist()
+        rows = batch.select("user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.ts").alias("ts"))
+        _record(rows, table, schema, ["user_id", "movie_id"], batch_id)
 
     _run(latest, out, on_batch, "update", trigger_once)
-    return sinks.read_snapshot(spark, f"{out}/current_ratings", schema)
+    return sinks.read_latest(spark, f"{out}/current_ratings", schema, ["user_id", "movie_id"])
 
 
 def stream_distinct_ratings(
@@ -358,7 +364,7 @@ def stream_item_supports(
     schema = _schema(SUPPORTS)
     _run(counts, out, _upsert(f"{out}/item_supports", schema, ["item"]), "update", trigger_once)
     s = min_support or support_threshold(tables.baskets(spark, tables_dir).count(), 100)
-    return sinks.read_snapshot(spark, f"{out}/item_supports", schema).where(F.col("support") >= s)
+    return sinks.read_latest(spark, f"{out}/item_supports", schema, ["item"]).where(F.col("support") >= s)
 
 
 # --- ingest ---------------------------------------------------------------------------

@@ -94,3 +94,21 @@ def test_snapshot_upsert_is_idempotent(spark, out_dir):
     sinks.upsert_snapshot(spark, table, schema, change, ["k"], 2)
     got = sorted(tuple(r) for r in sinks.read_snapshot(spark, table, schema).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_change_log_latest_row_per_key_with_compaction(spark, out_dir):
+    schema = sinks.T.StructType.fromDDL("k int, v string")
+    table = f"{out_dir}/log"
+    def rows(data):
+        return spark.createDataFrame(data, schema)
+
+    sinks.append_changes(rows([(1, "a"), (2, "b")]), table, 0)
+    sinks.append_changes(rows([(2, "c"), (3, "d")]), table, 1)
+    sinks.append_changes(rows([(2, "c"), (3, "d")]), table, 1)  # a replayed batch
+    assert sorted(map(tuple, sinks.read_latest(spark, table, schema, ["k"]).collect())) == [(1, "a"), (2, "c"), (3, "d")]
+    sinks.compact_changes(spark, table, schema, ["k"], 1)
+    sinks.append_changes(rows([(1, "e")]), table, 2)
+    got = sorted(map(tuple, sinks.read_latest(spark, table, schema, ["k"]).collect()))
+    assert got == [(1, "e"), (2, "c"), (3, "d")]
+    only = spark.createDataFrame([(3,)], "k int")
+    assert [tuple(r) for r in sinks.read_latest(spark, table, schema, ["k"], only).collect()] == [(3, "d")]

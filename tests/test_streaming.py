@@ -75,3 +75,9 @@ def test_daily_counts_finalize_after_watermark(spark):
     assert result.count() > 0
     assert result.groupBy("genre", "day").count().where("count > 1").count() == 0
     assert result.agg(F.min("n_ratings")).first()[0] >= 1
+
+
+def test_compaction_between_batches_keeps_the_result(spark, monkeypatch):
+    monkeypatch.setattr(stream_jobs, "COMPACT_EVERY", 2)
+    result = _stream_in_two_runs(spark, stream_jobs.stream_build_baskets, "ratings")
+    _same(result, rating_jobs.build_baskets(spark, tables_dir(SCALE)))
