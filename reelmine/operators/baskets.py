@@ -24,6 +24,8 @@ product:
    is a candidate only when (u, v) is a frequent pair of the basket. For
    triples this is exactly the set whose three pairs are all frequent, so the
    candidates stay close to the true itemsets instead of every extension.
+   Baskets longer than ``PAIR_BLOCK`` frequent items get their triples from
+   joins of their frequent pairs instead, spread over tasks by first item.
 
 Counting is a partial aggregation, so an itemset held by a large share of all
 baskets (a blockbuster) is summed inside the input tasks. Every level is
@@ -100,7 +102,7 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
 PAIR_BLOCK = 512
 
 
-def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+def basket_pairs(prepared: DataFrame, block: int | None = None) -> DataFrame:
     """Every pair a < b of a prepared basket's items. Columns: row_id, weight, a, b.
 
     Pairs of an ordinary basket are generated inside its row. A basket longer
@@ -110,6 +112,7 @@ def basket_pairs(prepared: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     of one. Both paths give two fixed-width columns, so counting them is a
     fast hash aggregation.
     """
+    block = block or PAIR_BLOCK
     size = F.size("items")
     short = prepared.where(size <= block)
     pairs_in_row = F.flatten(
@@ -187,6 +190,22 @@ def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
     )
 
 
+def _long_basket_triples(kept_pairs: DataFrame) -> DataFrame:
+    """Candidate triples of long baskets from joins instead of one in-row map.
+
+    Two frequent pairs (a, u) and (a, v) of the same basket with u < v make a
+    triple when (u, v) is a frequent pair of the basket too. The join on
+    (row_id, a) spreads a single long basket's work over many tasks by its
+    first item. Columns: row_id, weight, itemset.
+    """
+    left = kept_pairs.select("row_id", "weight", "a", F.col("b").alias("u"))
+    right = kept_pairs.select("row_id", "a", F.col("b").alias("v"))
+    closing = kept_pairs.select("row_id", F.col("a").alias("u"), F.col("b").alias("v"))
+    opened = left.join(right, ["row_id", "a"]).where(F.col("u") < F.col("v"))
+    closed = opened.join(closing, ["row_id", "u", "v"], "left_semi")
+    return closed.select("row_id", "weight", F.array("a", "u", "v").alias("itemset"))
+
+
 def _count(candidates: DataFrame, min_support: int) -> DataFrame:
     return cut_lineage(
         candidates.groupBy("itemset").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
@@ -220,15 +239,27 @@ def frequent_itemsets_by_level(
     if max_size < 3:
         return
     n = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept_pairs = pairs.join(broadcast_if_small(f2.select("a", "b")), ["a", "b"], "left_semi")
+    kept_pairs = pairs.join(broadcast_if_small(f2.select("a", "b")), ["a", "b"], "left_semi").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    long_rows = prepared.where(F.size("items") > PAIR_BLOCK).select("row_id")
     # Explicit partition counts keep the candidate expansion spread over tasks:
     # adaptive execution would merge these small inputs into one partition.
-    adjacency = checkpoint_partitioned(pair_adjacency(kept_pairs).repartition(n, "row_id"))
-    groups = adjacency.select("row_id", F.explode("adj").alias("a", "tails")).select(
+    short_adjacency = checkpoint_partitioned(
+        pair_adjacency(kept_pairs.join(long_rows, "row_id", "left_anti")).repartition(n, "row_id")
+    )
+    adjacency = short_adjacency
+    if max_size > 3:
+        adjacency = checkpoint_partitioned(pair_adjacency(kept_pairs).repartition(n, "row_id"))
+    groups = short_adjacency.select("row_id", F.explode("adj").alias("a", "tails")).select(
         "row_id", F.array("a").alias("prefix"), "tails"
     )
+    long_triples = _long_basket_triples(kept_pairs.join(long_rows, "row_id", "left_semi"))
     for size in range(3, max_size + 1):
-        candidates = _join_step(groups, adjacency).persist(StorageLevel.MEMORY_AND_DISK)
+        candidates = _join_step(groups, adjacency if size > 3 else short_adjacency)
+        if size == 3:
+            candidates = candidates.unionByName(long_triples)
+        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
         found = _count(candidates, min_support)
         if found.isEmpty():
             candidates.unpersist()

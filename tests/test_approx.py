@@ -108,3 +108,27 @@ def test_repeated_baskets_count_once_per_row(spark):
     df = spark.createDataFrame(data, "basket_id string, items array<bigint>")
     got = {tuple(r.items): r.support for r in ops.frequent_itemsets(df, 2, 3).collect()}
     assert got[(1, 2, 3)] == 41 and got[(1, 2)] == 42 and got[(2, 3)] == 42 and got[(3,)] == 43
+
+
+@pytest.mark.parametrize("max_size", [3, 4])
+def test_long_basket_path_matches_brute_force(spark, monkeypatch, max_size):
+    import random
+    from itertools import combinations
+
+    from reelmine.operators import baskets as ops
+
+    monkeypatch.setattr(ops, "PAIR_BLOCK", 4)
+    rng = random.Random(5)
+    # made-up baskets: a few long ones (split into blocks) among short ones, with repeats
+    data = [(str(i), [rng.randrange(1, 9) for _ in range(rng.randrange(0, 12))]) for i in range(60)]
+    data += [("x", list(range(1, 9)))] * 3
+    df = spark.createDataFrame(data, "basket_id string, items array<bigint>")
+    got = {tuple(r.items): r.support for r in ops.frequent_itemsets(df, 4, max_size).collect()}
+    want = {}
+    for _, items in data:
+        for x in items:
+            want[(x,)] = want.get((x,), 0) + 1
+        for size in range(2, max_size + 1):
+            for c in combinations(sorted(set(items)), size):
+                want[c] = want.get(c, 0) + 1
+    assert got == {k: v for k, v in want.items() if v >= 4}
