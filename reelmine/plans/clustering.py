@@ -1,10 +1,12 @@
 """End-to-end clustering jobs over the points and initial_centroids tables.
 
-Each k-means job writes every round's centroids as its own output
-(``centroids/iteration=<i>``) and appends the round's cost to a cost history
-(``costs``) as the round finishes. A job restarted on the same output folder
-resumes after the last round whose cost was recorded, so no round is written
-twice or skipped.
+Each k-means job keeps a round log, ``rounds``, written once per round as
+the round finishes: the round's centroids are their own output
+(``rounds/output=centroids/iteration=<i>``) and its cost is appended to the
+cost history (``rounds/output=cost``). Both go out in one write that replaces
+only that round's folders, so a replayed round is not written twice. A job
+restarted on the same output folder resumes after the last round whose cost
+was recorded.
 
 Centroids and costs are plain doubles; sums run in whatever order Spark's
 partial aggregation meets the rows, so the last bits may differ from run to
@@ -26,20 +28,45 @@ def _centroid_rows(df: DataFrame) -> DataFrame:
     return df.select(F.col("iteration").cast("int"), F.col("cluster").cast("int"), "centroid")
 
 
+ROUND_LOG = "output string, iteration int, cluster int, centroid array<double>, cost double"
+
+
+def _centroid_path(out: str) -> str:
+    return f"{out}/rounds/output=centroids"
+
+
+def _cost_path(out: str) -> str:
+    return f"{out}/rounds/output=cost"
+
+
 def _completed_rounds(spark: SparkSession, out: str) -> list[ops.Round]:
     """Rounds already recorded in ``out``: a round counts once its cost is written."""
     try:
-        costs = spark.read.parquet(f"{out}/costs").collect()
+        costs = spark.read.parquet(_cost_path(out)).select("iteration", "cost").collect()
     except AnalysisException:
         return []
     done = sorted((r.iteration, r.cost) for r in costs)
-    rounds = []
-    for it, cost in done:
-        cents = (
-            spark.read.parquet(f"{out}/centroids/iteration={it}").orderBy("cluster").select("centroid").collect()
-        )
-        rounds.append(ops.Round(it, [list(c.centroid) for c in cents], cost))
-    return rounds
+    if not done:
+        return []
+    cents = spark.read.parquet(_centroid_path(out)).where(F.col("iteration") <= done[-1][0]).collect()
+    by_round: dict[int, list] = {}
+    for r in cents:
+        by_round.setdefault(r.iteration, []).append((r.cluster, list(r.centroid)))
+    return [ops.Round(it, [c for _, c in sorted(by_round[it])], cost) for it, cost in done]
+
+
+def _record_round(spark: SparkSession, out: str, rnd: ops.Round) -> None:
+    """One write per round: its centroids and its cost, replacing only this round's folders."""
+    rows = [("centroids", rnd.iteration, j, [float(v) for v in c], None) for j, c in enumerate(rnd.centroids)]
+    rows.append(("cost", rnd.iteration, None, None, float(rnd.cost)))
+    (
+        spark.createDataFrame(rows, ROUND_LOG)
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("output", "iteration")
+        .parquet(f"{out}/rounds")
+    )
 
 
 def run_kmeans(
@@ -69,10 +96,7 @@ def run_kmeans(
     px = ops.prepare_points(points, dim)
     try:
         for rnd in ops.kmeans_rounds(px, current, iterations, norm, update, start_iteration=start):
-            ops.rounds_frame(spark, [rnd]).drop("iteration").write.mode("overwrite").parquet(
-                f"{out}/centroids/iteration={rnd.iteration}"
-            )
-            ops.costs_frame(spark, [rnd]).write.mode("append").parquet(f"{out}/costs")
+            _record_round(spark, out, rnd)
             done.append(rnd)
             if on_round is not None:
                 on_round(rnd)
@@ -84,7 +108,7 @@ def run_kmeans(
 
 
 def _centroid_output(spark: SparkSession, out: str) -> DataFrame:
-    return _centroid_rows(spark.read.parquet(f"{out}/centroids"))
+    return _centroid_rows(spark.read.parquet(_centroid_path(out)))
 
 
 def _kmeans_job(spark, tables_dir, out_dir, job, k, iterations, norm, update) -> DataFrame:
@@ -136,9 +160,7 @@ def kmeans_cost_history(
     run_kmeans(
         spark, tables.points(spark, tables_dir), tables.initial_centroids(spark, tables_dir), out, k, iterations, norm
     )
-    return spark.read.parquet(f"{out}/costs").select(
-        F.col("iteration").cast("int"), "cost"
-    )
+    return spark.read.parquet(_cost_path(out)).select(F.col("iteration").cast("int"), "cost")
 
 
 def resume_kmeans(

@@ -179,6 +179,6 @@ def text_kmeans(
         cost.write.mode("append").text(f"{out}/lines/costs")
 
     run_kmeans(spark, points, cents, f"{out}/kmeans", k, iterations, on_round=write_round)
-    return spark.read.parquet(f"{out}/kmeans/centroids").select(
+    return spark.read.parquet(f"{out}/kmeans/rounds/output=centroids").select(
         F.col("iteration").cast("int"), F.col("cluster").cast("int"), "centroid"
     )

@@ -34,10 +34,10 @@ def test_l2_cost_never_rises(spark, out_dir):
 def test_resume_does_not_redo_rounds(spark, out_dir):
     d = tables_dir("sf0.001")
     jobs.resume_kmeans(spark, d, out_dir, iterations=6, stop_after=2)
-    costs = spark.read.parquet(f"{out_dir}/costs")
+    costs = spark.read.parquet(f"{out_dir}/rounds/output=cost")
     assert sorted(r.iteration for r in costs.collect()) == [1, 2, 3, 4, 5, 6]
     again = jobs.resume_kmeans(spark, d, out_dir, iterations=6)
-    assert spark.read.parquet(f"{out_dir}/costs").count() == 6
+    assert spark.read.parquet(f"{out_dir}/rounds/output=cost").count() == 6
     whole = jobs.kmeans_l2(spark, d, None, iterations=6)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, whole.collect()))
 
