@@ -1,11 +1,11 @@
 """End-to-end link-analysis jobs over the links table.
 
 The PageRank job writes out-degrees once (``out_degrees``), the weighted
-edges it iterates over (``weighted_edges``), every round's ranks as their
-own output (``ranks/iteration=<t>``) and a commit row per finished round
-(``rounds``). Restarted on the same folder it continues after the last
-committed round from the saved ranks, without recomputing degrees or earlier
-rounds.
+edges it iterates over (``weighted_edges``) and every round's ranks as their
+own output (``ranks/iteration=<t>``). A round's folder is moved into place
+only when its write commits, so its presence marks the round as finished.
+Restarted on the same folder the job continues after the last finished round
+from the saved ranks, without recomputing degrees or earlier rounds.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from reelmine.sources import tables
 
 
 def _committed_rounds(spark: SparkSession, out: str) -> list[int]:
+    """Rounds whose ranks folder exists (answered from the folder names alone)."""
     try:
-        return sorted(r.iteration for r in spark.read.parquet(f"{out}/rounds").collect())
+        return sorted(r.iteration for r in spark.read.parquet(f"{out}/ranks").select("iteration").distinct().collect())
     except AnalysisException:
         return []
 
@@ -53,8 +54,13 @@ def run_pagerank(
     previous = spark.read.parquet(f"{out}/ranks/iteration={last}") if last else None
     for t in range(last + 1, iterations + 1):
         ranks = ops.pagerank_round(weighted, previous, n_sources, damping, t)
-        ranks.write.mode("overwrite").parquet(f"{out}/ranks/iteration={t}")
-        spark.createDataFrame([(t,)], "iteration int").write.mode("append").parquet(f"{out}/rounds")
+        (
+            ranks.withColumn("iteration", F.lit(t))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("iteration")
+            .parquet(f"{out}/ranks")
+        )
         previous = spark.read.parquet(f"{out}/ranks/iteration={t}")
         last = t
         if stop_after is not None and t >= stop_after:

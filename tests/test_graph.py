@@ -37,9 +37,12 @@ def test_source_without_in_edges_contributes_base_rank(spark, out_dir):
 def test_resume_continues_after_last_round(spark, out_dir):
     d = tables_dir("sf0.001")
     jobs.resume_pagerank(spark, d, out_dir, iterations=4, stop_after=2)
-    assert sorted(r.iteration for r in spark.read.parquet(f"{out_dir}/rounds").collect()) == [1, 2, 3, 4]
+    ranks = spark.read.parquet(f"{out_dir}/ranks")
+    assert sorted(r.iteration for r in ranks.select("iteration").distinct().collect()) == [1, 2, 3, 4]
+    per_round = ranks.groupBy("iteration").count().collect()
     jobs.resume_pagerank(spark, d, out_dir, iterations=4)
-    assert spark.read.parquet(f"{out_dir}/rounds").count() == 4
+    again = spark.read.parquet(f"{out_dir}/ranks").groupBy("iteration").count().collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, per_round))
 
 
 def _brute_pagerank(edges, damping, rounds):
