@@ -325,8 +325,8 @@ def _exact_median_rows(assigned: DataFrame, dim: int, accuracy: int = 10_000):
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        rows = _medians_in_band(longf, brackets.drop("cost")).collect()
-        cost = brackets.agg(F.sum("cost")).first()[0] or 0.0
+        rows = _medians_in_band(longf, brackets).collect()
+        cost = sum(r.cost for r in rows if r.cost is not None)
         done = [(r.cluster, r.dim, r.median) for r in rows if r.ok]
         bad = [(r.cluster, r.dim, r.n) for r in rows if not r.ok]
         if bad:
@@ -354,8 +354,10 @@ def exact_medians(assigned: DataFrame, dim: int, accuracy: int = 10_000) -> Data
 def _medians_in_band(longf: DataFrame, brackets: DataFrame) -> DataFrame:
     """Medians from the values inside each group's [lo, hi] band; ``ok`` is false when the
     band does not contain both middle ranks."""
-    b = F.broadcast(brackets.select("cluster", "dim", "n", "lo", "hi"))  # one row per (cluster, dim)
-    tagged = longf.join(b, ["cluster", "dim"])
+    if "cost" not in brackets.columns:
+        brackets = brackets.withColumn("cost", F.lit(0.0))
+    b = F.broadcast(brackets.select("cluster", "dim", "n", "lo", "hi", "cost"))  # one row per (cluster, dim)
+    tagged = longf.join(b.drop("cost"), ["cluster", "dim"])
     below = tagged.where(F.col("v") < F.col("lo")).groupBy("cluster", "dim").agg(F.count(F.lit(1)).alias("below"))
     band = (
         tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
@@ -381,6 +383,7 @@ def _medians_in_band(longf: DataFrame, brackets: DataFrame) -> DataFrame:
             "cluster",
             "dim",
             "n",
+            "cost",
             ((F.col("a") + F.col("b")) / 2).alias("median"),
             F.coalesce(F.col("a").isNotNull() & F.col("b").isNotNull(), F.lit(False)).alias("ok"),
         )
