@@ -1 +1 @@
-
+"""Structured Streaming jobs that keep the batch results current as rows arrive."""
