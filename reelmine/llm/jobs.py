@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm import mixing, quality
+from reelmine.llm import decontaminate, mixing, passages, pii, quality, sharding
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+N_SHARDS = 40
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -27,3 +28,24 @@ def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics and the quality verdict of every document."""
     return quality.judge_documents(read(spark, tables, "documents"), trusted_ids(spark, tables))
+
+
+def shard_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Shard and slot of every document, over 40 shards."""
+    return sharding.shard_documents(read(spark, tables, "documents"), N_SHARDS)
+
+
+def find_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and their edit distances."""
+    return decontaminate.find_leaks(read(spark, tables, "documents"), read(spark, tables, "benchmark"))
+
+
+def find_identifiers(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal identifiers in every document."""
+    return pii.find_identifiers(read(spark, tables, "documents"))
+
+
+def strip_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 35-word passages that occur more than once."""
+    kept = passages.strip_repeats(read(spark, tables, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
