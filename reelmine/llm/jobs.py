@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm import decontaminate, mixing, passages, pii, quality, sharding
+from reelmine.llm import decontaminate, mixing, near_duplicates, passages, pii, quality, sharding, suffixes
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 N_SHARDS = 40
@@ -49,3 +49,13 @@ def strip_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 35-word passages that occur more than once."""
     kept = passages.strip_repeats(read(spark, tables, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.group_documents(read(spark, tables, "documents"))
+
+
+def strip_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return suffixes.strip_strings(read(spark, tables, "documents"))

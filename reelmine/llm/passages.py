@@ -45,20 +45,19 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     n_buckets = bucket_count(keyed)
-    repeats = repeated_places(keyed, edges, n_buckets).withColumnRenamed("key", "of")
+    repeats = repeated_places(keyed, edges, n_buckets).select(F.col("key").alias("of"), F.struct("copies", "buckets", "counts", "places").alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, copies, places = (batch.column(c) for c in ("text", "copies", "places"))
+            places = batch.column("found")
             n_words, n_removed, kept = [], [], []
-            for first, data, offsets in chunks(texts):
+            for first, data, offsets in chunks(batch.column("text")):
                 hashes, counts = edges(data, offsets)
                 ends = np.cumsum(counts)
                 for i in range(len(counts)):
                     words = data[offsets[i] : offsets[i + 1]].tobytes().split()
                     n_words.append(len(words))
-                    row = first + i
-                    found = repeated_mask(hashes[ends[i] - counts[i] : ends[i]], copies[row].as_py(), places[row].as_py(), n_buckets)
+                    found = repeated_mask(hashes[ends[i] - counts[i] : ends[i]], places[first + i].as_py(), n_buckets)
                     if found.any():
                         gone = compact(found, window)
                         n_removed.append(int(gone.sum()))
@@ -71,6 +70,6 @@ def strip_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    return keyed.join(repeats, F.col("key") == F.col("of"), "left").select("doc_id", "text", "copies", "places").mapInArrow(
+    return keyed.join(repeats, F.col("key") == F.col("of"), "left").select("doc_id", "text", "found").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept string"
     )
