@@ -138,11 +138,12 @@ def shard_documents(docs: DataFrame, n_shards: int = 40, *, rounds: int = ROUNDS
     home = F.when(F.size("homes") == 1, F.get("homes", F.lit(0))["shard"]).otherwise(
         F.get(F.filter("homes", lambda h: F.col("share") < h["upto"]), F.lit(0))["shard"]
     )
-    wished = cut_lineage(nodes.join(homes, "link", "left").withColumn("share", share).withColumn("shard", home).drop("homes", "share"))
-    # Equal texts stand side by side in the order, so a full shard cuts few of them.
-    linked = number_rows(
-        wished.where(F.col("shard").isNotNull()).withColumn("order", F.xxhash64("link")), "shard", "order", n_rows
-    )
+    placed = nodes.join(homes, "link", "left").withColumn("share", share).withColumn("shard", home)
+    wished = cut_lineage(placed.withColumn("torn", F.size("homes") > 1).drop("homes", "share"))
+    # Equal texts stand side by side in the order, those of torn links at its end, so a full shard cuts few others.
+    half = F.shiftrightunsigned(F.xxhash64("link"), 1)
+    order = F.when(F.col("torn"), half).otherwise(F.lit(-(2**63)) + half)
+    linked = number_rows(wished.where(F.col("shard").isNotNull()).withColumn("order", order), "shard", "order", n_rows)
     linked = cut_lineage(linked.withColumn("fits", F.col("rank") < quota))
     kept = {r["shard"]: r["n"] for r in linked.where("fits").groupBy("shard").agg(F.count("*").alias("n")).collect()}
 
