@@ -14,10 +14,20 @@ def utc_date(ts: Column) -> Column:
 
 
 def utc_year(ts: Column) -> Column:
-    return F.year(utc_date(ts))
+    """Calendar year of epoch seconds, as a long; any 64-bit time has one.
+
+    The Gregorian calendar repeats every 400 years. Times are moved by whole
+    cycles into the years that dates can express, and their year moved back.
+    """
+    cycle = F.lit(146_097 * SECONDS_PER_DAY)
+    place = F.pmod(ts, cycle)
+    # the quotient is whole, and small enough for a double to hold it exactly
+    cycles = F.round(ts.cast("double") / cycle - place / cycle).cast("long")
+    return F.year(utc_date(place)).cast("long") + cycles * 400
 
 
 def period_start(ts: Column, period_years: int = 5) -> Column:
-    """UTC calendar year of ``ts`` rounded down to a multiple of ``period_years``."""
+    """UTC calendar year of ``ts`` rounded down to a multiple of ``period_years``; null if no INT can hold it."""
     year = utc_year(ts)
-    return (F.floor(year / F.lit(period_years)) * F.lit(period_years)).cast("int")
+    start = year - F.pmod(year, F.lit(period_years))
+    return F.when(start.between(-(2**31), 2**31 - 1), start).cast("int")

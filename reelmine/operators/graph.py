@@ -15,8 +15,9 @@ Plan
 ----
 Parallel edges are collapsed once into ``(src, dst, weight)`` with
 ``weight = multiplicity / out(src)``; the result is hash-partitioned by
-``src`` and checkpointed, so every round joins it with the previous ranks
-without shuffling the edges again (only the one-row-per-node rank table moves).
+``src`` and persisted, so every round joins it with the previous ranks without
+shuffling the edges again (only the one-row-per-node rank table moves). A lost
+executor's part is made again from the written edges.
 Sources with a very large out-degree are set apart: their edges are spread
 over all tasks and meet a broadcast of their few ranks, so no task holds a hot
 source alone. The per-node sum is a partially aggregated group-by, so a hub
@@ -30,8 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmine.session import checkpoint_partitioned
-
 
 def edges(links: DataFrame) -> DataFrame:
     """Links with a non-null destination. Columns: src, dst."""
@@ -65,13 +64,18 @@ class PartitionedEdges:
     hot: DataFrame
     hot_sources: DataFrame
 
+    def release(self) -> None:
+        """Free the storage that holds the edges."""
+        for part in (self.cold, self.hot, self.hot_sources):
+            part.unpersist()
+
 
 def partition_edges(
     weighted: DataFrame, degrees: DataFrame, partitions: int | None = None
 ) -> PartitionedEdges:
     """Lay out weighted edges so that no task holds a hot source's edges alone.
 
-    Ordinary edges are hash-partitioned by ``src`` and checkpointed with that
+    Ordinary edges are hash-partitioned by ``src`` and persisted with that
     partitioning, so each round joins them with the previous ranks without
     moving them. Edges of hot sources (a source may hold a large share of all
     edges) are spread over all tasks and joined with a broadcast of the few hot
@@ -81,12 +85,10 @@ def partition_edges(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
     threshold = max(1, total // (4 * n))
-    hot_sources = checkpoint_partitioned(
-        degrees.where(F.col("out_degree") > threshold).select(F.col("node").alias("src")).coalesce(1)
-    )
+    hot_sources = degrees.where(F.col("out_degree") > threshold).select(F.col("node").alias("src")).coalesce(1).persist()
     hot_src = F.broadcast(hot_sources)  # at most 4 * n rows: out-degrees above total / (4n)
-    cold = checkpoint_partitioned(weighted.join(hot_src, "src", "left_anti").repartition(n, "src"))
-    hot = checkpoint_partitioned(weighted.join(hot_src, "src", "left_semi").repartition(n))
+    cold = weighted.join(hot_src, "src", "left_anti").repartition(n, "src").persist()
+    hot = weighted.join(hot_src, "src", "left_semi").repartition(n).persist()
     return PartitionedEdges(cold, hot, hot_sources)
 
 

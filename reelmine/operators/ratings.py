@@ -31,11 +31,18 @@ def genre_occurrences(genres: DataFrame) -> DataFrame:
 
 
 def movie_period_stats(ratings: DataFrame, period_years: int = 5) -> DataFrame:
-    """Per (movie_id, period): all rows, rows with a rating, and the rating sum."""
-    return ratings.groupBy("movie_id", period_start(F.col("ts"), period_years).alias("period")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count("rating").alias("n_rated"),
-        F.sum("rating").alias("sum_rating"),
+    """Per (movie_id, period): all rows, rows with a rating, and the rating sum.
+
+    Rows whose year is too large for an INT period are left out.
+    """
+    return (
+        ratings.groupBy("movie_id", period_start(F.col("ts"), period_years).alias("period"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count("rating").alias("n_rated"),
+            F.sum("rating").alias("sum_rating"),
+        )
+        .where(F.col("period").isNotNull())
     )
 
 

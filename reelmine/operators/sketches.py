@@ -21,15 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: float) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, group_cols: list[str], item_col: str, error: float, weight_col: str | None = None
+) -> DataFrame:
     """Estimated counts of frequent items per group, each within ``error`` x group rows.
 
+    With ``weight_col`` each row stands for that many rows, so that counts which
+    Spark has already added up can be summarized. A group in which more than
+    ``ceil(1 / error)`` items tie may have no surviving item.
+
     Returns ``group_cols + [item_col, "estimate"]`` for the items that survive
     in some task's summary; :func:`group_totals` gives the rows per group.
     Null items are not counted.
     """
     k = max(1, math.ceil(1.0 / error))
-    src = df.select(*[F.col(c) for c in group_cols], F.col(item_col).alias("item")).where(
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    src = df.select(*[F.col(c) for c in group_cols], F.col(item_col).alias("item"), weight.alias("n")).where(
         F.col("item").isNotNull()
     )
     key_fields = [src.schema[c] for c in group_cols]
@@ -66,7 +73,7 @@ def heavy_hitters(df: DataFrame, group_cols: list[str], item_col: str, error: fl
         for pdf in batches:
             if pdf.empty:
                 continue
-            counted = pdf.groupby(gkeys, sort=False, dropna=False).size().rename("n").reset_index()
+            counted = pdf.groupby(gkeys, sort=False, dropna=False)["n"].sum().reset_index()
             if summary is not None:
                 counted = (
                     pd.concat([summary, counted], ignore_index=True)

@@ -4,9 +4,9 @@ Each k-means job keeps a round log, ``rounds``, written once per round as
 the round finishes: the round's centroids are their own output
 (``rounds/output=centroids/iteration=<i>``) and its cost is appended to the
 cost history (``rounds/output=cost``). Both go out in one write that replaces
-only that round's folders, so a replayed round is not written twice. A job
-restarted on the same output folder resumes after the last round whose cost
-was recorded.
+only that round's folders, so a replayed round is not written twice.
+``resume_kmeans`` continues an equal run on the same output folder after the
+last round whose cost was recorded.
 
 Centroids and costs are plain doubles; sums run in whatever order Spark's
 partial aggregation meets the rows, so the last bits may differ from run to
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelmine.operators import clustering as ops
-from reelmine.plans.common import output_dir, save, write_report
+from reelmine.plans.common import output_dir, save, start_run, write_report
 from reelmine.sources import tables
 
 
@@ -55,15 +55,18 @@ def _completed_rounds(spark: SparkSession, out: str) -> list[ops.Round]:
     return [ops.Round(it, [c for _, c in sorted(by_round[it])], cost) for it, cost in done]
 
 
-def _record_round(spark: SparkSession, out: str, rnd: ops.Round) -> None:
-    """One write per round: its centroids and its cost, replacing only this round's folders."""
+def _record_round(spark: SparkSession, out: str, rnd: ops.Round, first: bool) -> None:
+    """One write per round: its centroids and its cost, replacing only this round's folders.
+
+    The ``first`` round of a run replaces all rounds of earlier runs.
+    """
     rows = [("centroids", rnd.iteration, j, [float(v) for v in c], None) for j, c in enumerate(rnd.centroids)]
     rows.append(("cost", rnd.iteration, None, None, float(rnd.cost)))
     (
         spark.createDataFrame(rows, ROUND_LOG)
         .coalesce(1)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if first else "dynamic")
         .partitionBy("output", "iteration")
         .parquet(f"{out}/rounds")
     )
@@ -80,15 +83,23 @@ def run_kmeans(
     update: str = "mean",
     stop_after: int | None = None,
     on_round=None,
+    resume: bool = False,
 ) -> list[ops.Round]:
-    """Run (or resume) k-means into ``out``; returns all completed rounds.
+    """Run k-means into ``out``; returns all completed rounds.
+
+    A run starts afresh and replaces the rounds of earlier ones. With
+    ``resume`` it continues after the last recorded round, which must come from
+    the same settings, centroids and points; else it raises ``ValueError``.
 
     ``stop_after`` ends the run after that round, as a stopped job would.
-    ``on_round(round)`` runs after each round is recorded (extra outputs).
+    ``on_round(round)`` writes extra outputs before the round is recorded, so a
+    stop between the two repeats both.
     """
     init = ops.initial_centroids(centroids, k)
     dim = len(init[0])
-    done = _completed_rounds(spark, out)
+    done = _completed_rounds(spark, out) if resume else []
+    settings = {"k": k, "norm": norm, "update": update, "initial_centroids": [[float(v) for v in c] for c in init]}
+    start_run(spark, out, settings, points.select("features"), resume, bool(done))
     if not done:
         write_report(spark, out, "kmeans", {"invalid_points": ops.invalid_point_count(points, dim)})
     current = done[-1].centroids if done else init
@@ -96,10 +107,10 @@ def run_kmeans(
     px = ops.prepare_points(points, dim)
     try:
         for rnd in ops.kmeans_rounds(px, current, iterations, norm, update, start_iteration=start):
-            _record_round(spark, out, rnd)
-            done.append(rnd)
             if on_round is not None:
                 on_round(rnd)
+            _record_round(spark, out, rnd, first=not done)
+            done.append(rnd)
             if stop_after is not None and rnd.iteration >= stop_after:
                 break
     finally:
@@ -179,8 +190,8 @@ def resume_kmeans(
     if stop_after is None and out_dir is None:
         stop_after = max(1, iterations // 2)
     if stop_after is not None:
-        run_kmeans(spark, points, cents, out, k, iterations, stop_after=stop_after)
-    run_kmeans(spark, points, cents, out, k, iterations)
+        run_kmeans(spark, points, cents, out, k, iterations, stop_after=stop_after, resume=True)
+    run_kmeans(spark, points, cents, out, k, iterations, resume=True)
     return _centroid_output(spark, out)
 
 

@@ -4,8 +4,8 @@ The PageRank job writes out-degrees once (``out_degrees``), the weighted
 edges it iterates over (``weighted_edges``) and every round's ranks as their
 own output (``ranks/iteration=<t>``). A round's folder is moved into place
 only when its write commits, so its presence marks the round as finished.
-Restarted on the same folder the job continues after the last finished round
-from the saved ranks, without recomputing degrees or earlier rounds.
+``resume_pagerank`` continues an equal run on the same folder after its last
+finished round, without recomputing degrees or earlier rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelmine.operators import graph as ops
-from reelmine.plans.common import output_dir, save, write_report
+from reelmine.plans.common import output_dir, save, start_run, write_report
 from reelmine.sources import tables
 
 
@@ -34,10 +34,17 @@ def run_pagerank(
     damping: float = 0.8,
     iterations: int = 5,
     stop_after: int | None = None,
+    resume: bool = False,
 ) -> int:
-    """Run (or resume) PageRank into ``out``; returns the last committed round."""
+    """Run PageRank into ``out``; returns the last committed round.
+
+    A run starts afresh and replaces the rounds of earlier ones. With
+    ``resume`` it continues after the last committed round, which must come
+    from the same damping and links; else it raises ``ValueError``.
+    """
     ops.check_parameters(damping, iterations)
-    done = _committed_rounds(spark, out)
+    done = _committed_rounds(spark, out) if resume else []
+    start_run(spark, out, {"damping": damping}, ops.edges(links), resume, bool(done))
     if not done:
         degrees = save(ops.out_degrees(links), f"{out}/out_degrees")
         n_sources = degrees.count()
@@ -46,25 +53,31 @@ def run_pagerank(
     else:
         n_sources = spark.read.parquet(f"{out}/out_degrees").count()
     if n_sources == 0:
-        return 0
+        for t in range(1, iterations + 1):
+            save(spark.createDataFrame([], "node long, rank double"), f"{out}/ranks/iteration={t}")
+        return iterations
     weighted = ops.partition_edges(
         spark.read.parquet(f"{out}/weighted_edges"), spark.read.parquet(f"{out}/out_degrees")
     )
     last = done[-1] if done else 0
     previous = spark.read.parquet(f"{out}/ranks/iteration={last}") if last else None
-    for t in range(last + 1, iterations + 1):
-        ranks = ops.pagerank_round(weighted, previous, n_sources, damping, t)
-        (
-            ranks.withColumn("iteration", F.lit(t))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("iteration")
-            .parquet(f"{out}/ranks")
-        )
-        previous = spark.read.parquet(f"{out}/ranks/iteration={t}")
-        last = t
-        if stop_after is not None and t >= stop_after:
-            break
+    try:
+        for t in range(last + 1, iterations + 1):
+            ranks = ops.pagerank_round(weighted, previous, n_sources, damping, t)
+            (
+                ranks.withColumn("iteration", F.lit(t))
+                .write.mode("overwrite")
+                # the first round of a run replaces all rounds of earlier runs
+                .option("partitionOverwriteMode", "dynamic" if last else "static")
+                .partitionBy("iteration")
+                .parquet(f"{out}/ranks")
+            )
+            previous = spark.read.parquet(f"{out}/ranks/iteration={t}")
+            last = t
+            if stop_after is not None and t >= stop_after:
+                break
+    finally:
+        weighted.release()
     return last
 
 
@@ -126,6 +139,6 @@ def resume_pagerank(
     if stop_after is None and out_dir is None:
         stop_after = max(1, iterations // 2)
     if stop_after is not None:
-        run_pagerank(spark, links, out, damping, iterations, stop_after=stop_after)
-    run_pagerank(spark, links, out, damping, iterations)
+        run_pagerank(spark, links, out, damping, iterations, stop_after, resume=True)
+    run_pagerank(spark, links, out, damping, iterations, resume=True)
     return _final_ranks(spark, out, iterations)

@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.functions.time import period_start
 from reelmine.operators import ratings as ops
 from reelmine.operators import sketches
 from reelmine.plans.common import output_dir, save, write_report
-from reelmine.session import broadcast_if_small
 from reelmine.sources import sinks, tables
 from reelmine.sources.sinks import join_fields
 
@@ -98,7 +96,8 @@ def export_most_reviewed_lines(
         )
     )
     sinks.write_lines(lines, f"{out}/lines")
-    return spark.read.text(f"{out}/lines").select(F.col("value").alias("line"))
+    # A title may hold a line break, so the written text isn't read back.
+    return lines
 
 
 def orphan_rated_movies(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -151,16 +150,15 @@ def export_basket_lines(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def current_ratings_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert all rating events into a current-ratings snapshot table keyed by user and movie.
 
-    The ratings are merged as one batch and then merged again, which must
-    leave the table unchanged; the returned table is the last committed
-    version.
+    Each run merges the ratings into the latest committed version and commits
+    the next one; a run that stops midway leaves the latest version as it was.
     """
     out = output_dir(spark, "current_ratings_merge", out_dir)
     table = f"{out}/current_ratings"
     events = tables.ratings(spark, tables_dir)
-    for version in (1, 2):
-        current = sinks.read_snapshot(spark, table, tables.RATINGS)
-        sinks.commit_snapshot(ops.merge_latest(current, events), table, version)
+    latest = sinks.latest_version(spark, table)
+    current = sinks.read_snapshot(spark, table, tables.RATINGS, latest)
+    sinks.commit_snapshot(ops.merge_latest(current, events), table, (latest or 0) + 1)
     return sinks.read_snapshot(spark, table, tables.RATINGS)
 
 
@@ -176,15 +174,20 @@ def approx_most_reviewed_by_genre(
     Each (period, genre) keeps at most ``ceil(1 / error)`` counters per task,
     so the returned count is within ``error`` times the group's rows of the
     truth and the returned movie is within that margin of the true winner.
+    Where so many movies tie that no counter survives, every movie is within
+    that margin, and the smallest movie id is returned with its count.
     """
     out = output_dir(spark, "approx_most_reviewed_by_genre", out_dir)
-    r = tables.ratings(spark, tables_dir).select("movie_id", "ts")
-    occ = ops.genre_occurrences(tables.movie_genres(spark, tables_dir))
-    rows = r.join(broadcast_if_small(occ), "movie_id").select(
-        period_start(F.col("ts"), period_years).alias("period"), "genre", "movie_id"
-    )
-    estimates = sketches.heavy_hitters(rows, ["period", "genre"], "movie_id", error)
-    counts = estimates.select("period", "genre", "movie_id", F.col("estimate").alias("n_rows"))
+    group = ["period", "genre"]
+    rows = ops.genre_period_movie_stats(
+        tables.ratings(spark, tables_dir).select("movie_id", "ts", F.lit(None).cast("double").alias("rating")),
+        tables.movie_genres(spark, tables_dir),
+        period_years,
+    ).select(*group, "movie_id", "n_rows")
+    estimates = sketches.heavy_hitters(rows, group, "movie_id", error, "n_rows")
+    estimates = estimates.select(*group, "movie_id", F.col("estimate").alias("n_rows"))
+    smallest = rows.groupBy(*group).agg(F.min(F.struct("movie_id", "n_rows")).alias("m")).select(*group, "m.*")
+    counts = estimates.unionByName(smallest.join(estimates, group, "left_anti"))
     picked = ops.pick_most_reviewed(counts, tables.movie_titles(spark, tables_dir))
     return save(
         picked.select("period", "genre", "review_count", "movie_id", "title"), f"{out}/approx_most_reviewed"

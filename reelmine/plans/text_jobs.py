@@ -176,7 +176,7 @@ def text_kmeans(
             f"{out}/lines/centroids/iteration={rnd.iteration}",
         )
         cost = cluster_ops.costs_frame(spark, [rnd]).select(sinks.plain_decimal(F.col("cost")).alias("value"))
-        cost.write.mode("append").text(f"{out}/lines/costs")
+        cost.coalesce(1).write.mode("overwrite").text(f"{out}/lines/costs/iteration={rnd.iteration}")
 
     run_kmeans(spark, points, cents, f"{out}/kmeans", k, iterations, on_round=write_round)
     return spark.read.parquet(f"{out}/kmeans/rounds/output=centroids").select(

@@ -105,7 +105,7 @@ def stream_out_degrees(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Running out-degree per node over appended links."""
@@ -131,7 +131,7 @@ def stream_genre_period_average(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
     period_years: int = 5,
 ) -> DataFrame:
@@ -160,7 +160,7 @@ def stream_most_reviewed_by_genre(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
     period_years: int = 5,
 ) -> DataFrame:
@@ -204,7 +204,7 @@ def stream_build_baskets(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Per-user baskets grown as ratings arrive; each batch rebuilds only the users it touched."""
@@ -238,7 +238,7 @@ def stream_above_average_counts(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Each user's count of scores above their own line's positive mean, kept current."""
@@ -258,7 +258,7 @@ def stream_current_ratings(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Current-ratings table upserted per batch: the latest ts per user and movie wins,
@@ -286,7 +286,7 @@ def stream_distinct_ratings(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Each distinct rating event passed through once, however late its copies arrive.
@@ -308,7 +308,7 @@ def stream_daily_genre_counts_watermark(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
     delay: str = "2 days",
 ) -> DataFrame:
@@ -346,7 +346,7 @@ def stream_item_supports(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
     min_support: int | None = None,
 ) -> DataFrame:
@@ -375,7 +375,7 @@ def stream_rating_lines_ingest(
     tables_dir: str,
     out_dir: str | None = None,
     source: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     trigger_once: bool = True,
 ) -> DataFrame:
     """Arriving raw rating lines parsed into a typed table and a quarantine, exactly once.

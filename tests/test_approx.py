@@ -132,3 +132,12 @@ def test_long_basket_path_matches_brute_force(spark, monkeypatch, max_size):
             for c in combinations(sorted(set(items)), size):
                 want[c] = want.get(c, 0) + 1
     assert got == {k: v for k, v in want.items() if v >= 4}
+
+
+def test_ties_of_many_movies_keep_their_group(spark, out_dir):
+    movies = range(150)
+    spark.createDataFrame([("u", m, 3.0, 978307200) for m in movies], "user_id string, movie_id long, rating double, ts long").write.parquet(f"{out_dir}/t/ratings.parquet")
+    spark.createDataFrame([(m, ["Drama"]) for m in movies], "movie_id long, genres array<string>").write.parquet(f"{out_dir}/t/movie_genres.parquet")
+    spark.createDataFrame([(m, f"t{m}") for m in movies], "movie_id long, title string").write.parquet(f"{out_dir}/t/movie_titles.parquet")
+    got = rating_jobs.approx_most_reviewed_by_genre(spark, f"{out_dir}/t", f"{out_dir}/out").collect()
+    assert [(r.period, r.genre, r.review_count) for r in got] == [(2000, "Drama", 1)]

@@ -62,3 +62,12 @@ def test_free_init_beats_given_start(spark, out_dir):
     fixed = jobs.cluster_sizes(spark, d, None)
     assert free.agg(F.sum("n_points")).first()[0] == fixed.agg(F.sum("n_points")).first()[0]
     assert free.agg(F.sum("sum_distance")).first()[0] <= fixed.agg(F.sum("sum_distance")).first()[0] * 1.05
+
+
+def test_used_folder_does_not_return_old_rounds(spark, out_dir):
+    d = tables_dir("sf0.001")
+    jobs.kmeans_l2(spark, d, out_dir, k=4, iterations=3)
+    again = jobs.kmeans_l2(spark, d, out_dir, k=2, iterations=1)
+    assert {r.iteration for r in again.collect()} == {1} and again.count() <= 2
+    with pytest.raises(ValueError):
+        jobs.resume_kmeans(spark, d, out_dir, k=3, iterations=2)

@@ -9,7 +9,7 @@ from reelmine.functions.text import (
     split_edge_tokens,
     trim_control,
 )
-from reelmine.functions.time import period_start
+from reelmine.functions.time import period_start, utc_year
 from reelmine.sources import sinks
 
 
@@ -112,3 +112,14 @@ def test_change_log_latest_row_per_key_with_compaction(spark, out_dir):
     assert got == [(1, "e"), (2, "c"), (3, "d")]
     only = spark.createDataFrame([(3,)], "k int")
     assert [tuple(r) for r in sinks.read_latest(spark, table, schema, ["k"], only).collect()] == [(3, "d")]
+
+
+def test_period_of_any_64_bit_time(spark):
+    times = [0, -1, 951782400, 978307199, 13569465599, -62135596800, 1_420_070_400_000_000, 2**63 - 1, -(2**63)]
+    rows = spark.createDataFrame([(t,) for t in times], "ts long").select("ts", utc_year(F.col("ts")).alias("y"), period_start(F.col("ts")).alias("p"))
+    got = {r.ts: (r.y, r.p) for r in rows.collect()}
+    assert [got[t][0] for t in times[:6]] == [1970, 1969, 2000, 2000, 2399, 1]
+    year, period = got[1_420_070_400_000_000]  # microseconds taken for seconds
+    assert year == 1970 + 1_420_070_400_000_000 // (146_097 * 86_400) * 400 + 1_420_070_400_000_000 % (146_097 * 86_400) // 31_556_952
+    assert period == year - year % 5
+    assert got[2**63 - 1][1] is None and got[-(2**63)][1] is None

@@ -78,3 +78,21 @@ def test_hot_source_edges_match_brute_force(spark, out_dir):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
     hot = {r.src for r in spark.read.parquet(f"{out_dir}/out_degrees").where("out_degree > 100").select(F.col("node").alias("src")).collect()}
     assert 0 in hot
+
+
+def test_used_folder_does_not_return_old_ranks(spark, out_dir):
+    first = spark.createDataFrame([(1, 2), (2, 1), (5, 1)], "src long, dst long")
+    other = spark.createDataFrame([(7, 8), (8, 7)], "src long, dst long")
+    jobs.run_pagerank(spark, first, out_dir, 0.8, 3)
+    jobs.run_pagerank(spark, other, out_dir, 0.8, 2)
+    ranks = spark.read.parquet(f"{out_dir}/ranks").collect()
+    assert {r.node for r in ranks} == {7, 8} and {r.iteration for r in ranks} == {1, 2}
+    with pytest.raises(ValueError):
+        jobs.run_pagerank(spark, first, out_dir, 0.8, 3, resume=True)
+
+
+def test_no_usable_link_gives_no_ranks(spark, out_dir):
+    links = spark.createDataFrame([(1, None)], "src long, dst long")
+    links.write.parquet(f"{out_dir}/tables/links.parquet")
+    assert jobs.pagerank(spark, f"{out_dir}/tables", f"{out_dir}/out").count() == 0
+    assert jobs.pagerank_history(spark, f"{out_dir}/tables", f"{out_dir}/out").count() == 0

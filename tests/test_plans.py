@@ -3,6 +3,7 @@
 from reelmine.operators import clustering as cluster_ops
 from reelmine.operators import graph as graph_ops
 from reelmine.operators import ratings as rating_ops
+from reelmine.session import cut_lineage
 from reelmine.sources import lines as parsers
 from reelmine.sources import tables
 from tests.conftest import tables_dir
@@ -57,11 +58,27 @@ def test_pagerank_round_does_not_reshuffle_edges(spark):
     links = tables.links(spark, d)
     degrees = graph_ops.out_degrees(links)
     weighted = graph_ops.partition_edges(graph_ops.weighted_edges(links, degrees), degrees)
-    first = graph_ops.pagerank_round(weighted, None, 100, 0.8, 1)
-    second = graph_ops.pagerank_round(weighted, first, 100, 0.8, 2)
-    plan = _plan(second)
-    _no_python_no_product(plan)
-    # one exchange for the new ranks by node (the previous round's sum), none for the edges
-    scans = plan.count("Scan ExistingRDD")
-    assert scans >= 1
-    assert "Exchange hashpartitioning(src" not in plan
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # a rank table as large as in production is not broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ranks = cut_lineage(graph_ops.pagerank_round(weighted, None, 100, 0.8, 1))
+        second = graph_ops.pagerank_round(weighted, ranks, 100, 0.8, 2)
+        second.collect()
+        plan = second._jdf.queryExecution().executedPlan().toString()  # as it ran
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        weighted.release()
+    # What a cached table was made from stands indented below it in the plan; leave that out.
+    steps, cached_at = [], None
+    for line in plan.split("== Initial Plan ==")[0].splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if cached_at is None or depth <= cached_at:
+            cached_at = depth if "InMemoryTableScan" in line else None
+            steps.append(line)
+    assert any("SortMergeJoin" in step or "ShuffledHashJoin" in step for step in steps)
+    # Only the ranks are shuffled to meet the edges, which stay where they are.
+    assert sum("Exchange hashpartitioning(src" in step for step in steps) <= 1, "\n".join(steps)
+    edges = next(i for i, step in enumerate(steps) if "InMemoryTableScan" in step)
+    above = [step for step in steps[:edges] if "Exchange" in step or "Join" in step]
+    assert "Join" in above[-1], "\n".join(steps)
