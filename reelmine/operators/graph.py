@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.session import cut_lineage
 
 def edges(links: DataFrame) -> DataFrame:
     """Links with a non-null destination. Columns: src, dst."""
@@ -117,6 +118,40 @@ def pagerank_round(
     )
 
 
+def components(edges: DataFrame) -> DataFrame:
+    """(node, label): every node of the edges (a, b) with the smallest node that it is connected to.
+
+    Alternates between linking all larger and all smaller neighbours of a node
+    to its smallest one, until the edges form stars.
+    """
+    pairs = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
+    before = None
+    while True:
+        pairs = cut_lineage(pairs)
+        if before == (before := pairs.agg(digest).first()[0]):
+            break
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
+        large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), "m")
+        small = large.join(least, F.col("a") == F.col("u")).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        pairs = small.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+    stars = pairs.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    return stars.unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """Every linked node with the smallest node id it is connected to. Columns: node, component.
+
+    Links count in both directions; a node with only self-links stands alone.
+    """
+    used = edges(links)
+    nodes = used.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    labels = components(used.select(F.col("src").alias("a"), F.col("dst").alias("b"))).withColumnRenamed("node", "n")
+    return nodes.join(labels, F.col("node") == F.col("n"), "left").select("node", F.coalesce("label", "node").alias("component"))
+
+
 def check_parameters(damping: float, iterations: int) -> None:
     if not 0.0 <= damping <= 1.0:
         raise ValueError(f"damping must lie in [0, 1], got {damping!r}")

@@ -91,6 +91,12 @@ def out_degrees(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return save(ops.out_degrees(tables.links(spark, tables_dir)), f"{out}/out_degrees")
 
 
+def link_components(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The island of the link graph that every node belongs to, named by its smallest node."""
+    out = output_dir(spark, "link_components", out_dir)
+    return save(ops.link_components(tables.links(spark, tables_dir)), f"{out}/components")
+
+
 def pagerank(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, damping: float = 0.8, iterations: int = 5
 ) -> DataFrame:

@@ -1,8 +1,7 @@
 """Whole jobs from headerless text lines to headerless text outputs.
 
-Each job reads its feeds as ``(line_id, line)`` rows (from the ``raw_lines``
-table here; :func:`reelmine.sources.lines.read_text_lines` gives the same
-rows from text files), parses them with the feed rules, quarantines rejected
+Each job reads its feeds as ``(line_id, line)`` rows (``text_*`` jobs from the
+``raw_lines`` table, ``text_files_*`` jobs from folders of text files), parses them with the feed rules, quarantines rejected
 lines, runs the same operators as the table jobs and writes comma-joined,
 unquoted text lines. It returns the typed result.
 """
@@ -24,7 +23,11 @@ from reelmine.sources import sinks, tables
 
 
 def _parse(spark, tables_dir, out, feed, parser, name) -> DataFrame:
-    parsed = parser(feed_lines(spark, tables_dir, feed))
+    return _parse_lines(feed_lines(spark, tables_dir, feed), out, feed, parser, name)
+
+
+def _parse_lines(lines, out, feed, parser, name) -> DataFrame:
+    parsed = parser(lines)
     save(parsed.rejects, f"{out}/rejects/{feed}")
     return save(parsed.valid, f"{out}/{name}")
 
@@ -111,12 +114,16 @@ def text_frequent_itemsets(
     out = output_dir(spark, "text_frequent_itemsets", out_dir)
     b = _parse(spark, tables_dir, out, "baskets", parsers.parse_basket_lines, "baskets")
     s = _basket_support(b, min_support)
+    sizes = []
     for size, level in basket_ops.frequent_itemsets_by_level(b, s, max_size):
+        sizes.append(size)
         level.write.mode("overwrite").parquet(f"{out}/itemsets/size={size}")
         sinks.write_lines(
             level.select(sinks.itemset_line(F.col("items"), F.col("support")).alias("line")), f"{out}/lines/size={size}"
         )
-    return spark.read.parquet(f"{out}/itemsets").select("items", F.col("size").cast("int"), "support")
+    # An earlier run in the same folder may have left larger sizes.
+    written = spark.read.parquet(f"{out}/itemsets").where(F.col("size").isin(sizes))
+    return written.select("items", F.col("size").cast("int"), "support")
 
 
 def text_association_rules(
@@ -159,13 +166,17 @@ def text_kmeans(
 ) -> DataFrame:
     """Comma-joined centroid lines per round and a cost file, from raw coordinate lines."""
     out = output_dir(spark, "text_kmeans", out_dir)
-    parsed = parsers.parse_point_lines(feed_lines(spark, tables_dir, "points"))
-    cents = tables.initial_centroids(spark, tables_dir)
+    lines, cents = feed_lines(spark, tables_dir, "points"), tables.initial_centroids(spark, tables_dir)
+    return _kmeans_from_lines(spark, lines, cents, out, k, iterations)
+
+
+def _kmeans_from_lines(spark, lines, cents, out, k, iterations) -> DataFrame:
+    parsed = parsers.parse_point_lines(lines)
     dim = len(cluster_ops.initial_centroids(cents, k)[0])
     right = F.size("features") == dim
     points = save(parsed.valid.where(right).select(F.col("line_id").alias("point_id"), "features"), f"{out}/points")
     wrong_dim = parsed.valid.where(~right).select("line_id").join(
-        feed_lines(spark, tables_dir, "points"), "line_id"
+        lines, "line_id"
     ).select("line_id", F.lit("points").alias("feed"), "line")
     save(parsed.rejects.unionByName(wrong_dim), f"{out}/rejects/points")
 
@@ -182,3 +193,41 @@ def text_kmeans(
     return spark.read.parquet(f"{out}/kmeans/rounds/output=centroids").select(
         F.col("iteration").cast("int"), F.col("cluster").cast("int"), "centroid"
     )
+
+
+def text_files_genre_report(
+    spark: SparkSession,
+    ratings_path: str,
+    genres_path: str,
+    titles_path: str,
+    out_dir: str | None = None,
+    period_years: int = 5,
+) -> DataFrame:
+    """genre,period,average,count,reviews,movie,title lines from folders of rating, genre and title files."""
+    out = output_dir(spark, "text_files_genre_report", out_dir)
+    read = lambda path, *rest: _parse_lines(parsers.read_text_lines(spark, path), out, *rest)
+    r = read(ratings_path, "ratings", parsers.parse_rating_lines, "ratings")
+    g = read(genres_path, "genres", parsers.parse_genre_lines, "movie_genres")
+    t = read(titles_path, "titles", parsers.parse_title_lines, "movie_titles")
+    columns = ["genre", "period", "avg_rating", "n_rated", "review_count", "movie_id", "title"]
+    result = save(rating_ops.genre_period_report(r, g, t, period_years).select(*columns), f"{out}/report")
+    fields = [sinks.plain_decimal(F.col(c)) if c == "avg_rating" else F.col(c) for c in columns]
+    sinks.write_lines(result.select(sinks.join_fields(*fields).alias("line")), f"{out}/lines")
+    missing = rating_ops.ratings_without_genres(r, g)
+    write_report(spark, out, "text_files_genre_report", {"ratings_without_genres": missing})
+    return result
+
+
+def text_files_kmeans(
+    spark: SparkSession,
+    points_path: str,
+    centroids_path: str,
+    out_dir: str | None = None,
+    k: int = 8,
+    iterations: int = 10,
+) -> DataFrame:
+    """Centroid lines per round and costs from coordinate files; the first k lines of the centroid file start the clusters."""
+    out = output_dir(spark, "text_files_kmeans", out_dir)
+    first = parsers.parse_point_lines(parsers.read_text_lines(spark, centroids_path)).valid.orderBy("line_id").limit(k).collect()
+    cents = spark.createDataFrame([(i, r.features) for i, r in enumerate(first)], "cluster int, centroid array<double>")
+    return _kmeans_from_lines(spark, parsers.read_text_lines(spark, points_path), cents, out, len(first), iterations)

@@ -236,12 +236,16 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless text files as ``(line_id, line)``.
 
-    ``line_id`` grows with the position inside each file split, so it orders
-    the lines of one file for the latest-line-wins rules of genres and titles.
+    ``line_id`` orders lines by file name and then by position in the file, for
+    the latest-line-wins rules of genres and titles. A line ends at a line feed
+    only, so a carriage return stays in its line.
     """
-    return spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
     )
+    return spark.read.text(path, lineSep="\n").select(place.alias("line_id"), F.col("value").alias("line"))
 
 
 # --- saved outputs ---------------------------------------------------------------

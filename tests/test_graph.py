@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelmine.operators import graph as ops
 from reelmine.plans import graph as jobs
 from tests.conftest import tables_dir
 from tests.oracle import assert_same_rows, package_sql
@@ -96,3 +97,21 @@ def test_no_usable_link_gives_no_ranks(spark, out_dir):
     links.write.parquet(f"{out_dir}/tables/links.parquet")
     assert jobs.pagerank(spark, f"{out_dir}/tables", f"{out_dir}/out").count() == 0
     assert jobs.pagerank_history(spark, f"{out_dir}/tables", f"{out_dir}/out").count() == 0
+
+
+def test_islands_match_union_find(spark):
+    d = tables_dir("sf0.001")
+    links = [(r.src, r.dst) for r in spark.read.parquet(f"{d}/links.parquet").collect() if r.dst is not None]
+    links += [(10**9 + i, 10**9 + i + 1) for i in range(40)] + [(2 * 10**9, 2 * 10**9)]  # a long chain and a lone node
+    top = {n: n for edge in links for n in edge}
+
+    def root(n):
+        while top[n] != n:
+            n = top[n]
+        return n
+
+    for a, b in links:
+        low, high = sorted((root(a), root(b)))
+        top[high] = low
+    got = ops.link_components(spark.createDataFrame(links + [(3, None)], "src long, dst long"))
+    assert {r.node: r.component for r in got.collect()} == {n: root(n) for n in top}
