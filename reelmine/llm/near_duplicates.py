@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelmine.llm.hashing import chunks, mix, run_hashes, word_hashes
 from reelmine.llm.repeats import bucket_count, repeated_mask, repeated_places
+from reelmine.operators.graph import components
 from reelmine.session import cut_lineage
 
 SHINGLE = 5
@@ -112,29 +113,6 @@ def linked_sets(texts: DataFrame) -> DataFrame:
     return cut_lineage(distinct.mapInArrow(judge, "key long, n int, shingles array<long>, bits array<long>"))
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """(node, label): every node of the edges (a, b) with the smallest node that it is connected to.
-
-    Alternates between linking all larger and all smaller neighbours of a node
-    to its smallest one, until the edges form stars.
-    """
-    pairs = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    digest = F.struct(F.count("*"), F.bit_xor(F.xxhash64("a", "b")))
-    before = None
-    while True:
-        pairs = cut_lineage(pairs)
-        if before == (before := pairs.agg(digest).first()[0]):
-            break
-        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
-        large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), "m")
-        small = large.join(least, F.col("a") == F.col("u")).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        pairs = small.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
-    stars = pairs.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    return stars.unionByName(pairs.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct())
-
-
 def possible_groups(sets: DataFrame) -> DataFrame:
     """(key, group) such that linked sets are in one group, by the rarest shingles that their heads share."""
     n = F.col("n")
