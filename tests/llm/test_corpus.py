@@ -97,9 +97,9 @@ def test_identifiers(spark):
     got = {r["doc_id"]: r for r in pii.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     spans = [s.split(":") for s in got[1]["spans"].split(",")]
     assert [(k, text[int(a) : int(b)]) for k, a, b in spans] == [
-        ("email", "a.b@c-d.org"), ("ip", "10.0.0.7"), ("phone", "+1 (555) 010-0199"),
-    ] or got[1]["n_card"] <= 1
-    assert got[1]["n_email"] == got[1]["n_ip"] == got[1]["n_phone"] == 1
+        ("email", "a.b@c-d.org"), ("ip", "10.0.0.7"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-0199"),
+    ]
+    assert got[1]["n_email"] == got[1]["n_ip"] == got[1]["n_card"] == got[1]["n_phone"] == 1
     assert got[2]["spans"] == got[3]["spans"] == "" and got[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     assert got[40]["n_email"] == 0 and got[40]["spans"] == "email:9:34"
 
