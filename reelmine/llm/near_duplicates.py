@@ -31,7 +31,8 @@ SHINGLE = 5
 # Two sets are linked when PERCENT * union <= 100 * intersection.
 PERCENT = 80
 BITMAP_WORDS = 16
-LEAF_DOCS = 128
+LEAF_BITMAP_WORDS = 64
+LEAF_DOCS = 512
 FAN_OUT = 8
 
 
@@ -184,14 +185,22 @@ def _links(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, int]
         return i
 
     across = side.min() != side.max()
+    n = np.array([len(s) for s in sets])
+    bits = np.zeros((len(sets), 64 * LEAF_BITMAP_WORDS), np.uint8)
+    for i, s in enumerate(sets):
+        bits[i, s % bits.shape[1]] = 1
+    hidden = n - bits.sum(axis=1, dtype=np.int64)
+    bits = np.packbits(bits, axis=1).view(np.uint64)
     for at, i in enumerate(order):
-        for j in order[at + 1 :]:
-            a, b = sets[i], sets[j]
-            if len(a) * 100 < len(b) * PERCENT:
-                break
-            if across and side[i] == side[j] or root(i) == root(j):
+        later = order[at + 1 : np.searchsorted(n[order], n[i] * 100 // PERCENT, "right")]
+        if across:
+            later = later[side[later] != side[i]]
+        most = np.bitwise_count(bits[i] & bits[later]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[i], hidden[later])
+        for j in later[most * (100 + PERCENT) >= (n[i] + n[later]) * PERCENT]:
+            if root(i) == root(j):
                 continue
-            common = int(np.isin(a, b, assume_unique=True, kind="sort").sum())
+            a, b = sets[i], sets[j]
+            common = len(np.intersect1d(a, b, assume_unique=True))
             if common * 100 >= PERCENT * (len(a) + len(b) - common):
                 top[root(i)] = root(j)
                 yield i, j
@@ -200,10 +209,10 @@ def _links(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, int]
 def find_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Links (a, b) that connect all linked sets of each group."""
     hidden = F.col("n") - sum((F.bit_count(F.col("bits")[i]) for i in range(BITMAP_WORDS)), F.lit(0))
-    # similar sets tend to share their smallest shingle, so this order brings them together
-    order = F.row_number().over(Window.partitionBy("group").orderBy("smallest", "key"))
+    # leaves of narrow size ranges rule each other out; of equal sizes, similar sets often share their smallest shingle
+    order = F.row_number().over(Window.partitionBy("group").orderBy("n", "smallest", "key"))
     placed = cut_lineage(
-        sets.select("key", F.col("shingles")[0].alias("smallest")).join(groups, "key")
+        sets.select("key", "n", F.col("shingles")[0].alias("smallest")).join(groups, "key")
         .select("key", "group", F.floor((order - 1) / LEAF_DOCS).cast("int").alias("leaf"))
     )
     leaves = sets.join(placed, "key").withColumn("hidden", hidden)
