@@ -11,12 +11,16 @@ The order comes from a deep-shallow sort: whole machine words order most
 suffixes within a shallow depth; those that still agree go into a blind trie,
 which looks only at the bytes where they part. Long common prefixes then show,
 for each anchor, how far a repeated string reaches.
+
+Bytes with very many anchors would fill one task with their surroundings. Such
+anchors meet by hashes of the surroundings instead, see :func:`crowded_spans`.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ from reelmine.session import cut_lineage
 WINDOW = 400
 GRAM = 200
 SHALLOW_WORDS = 4
+# Anchors with the same bytes that are sorted in one task, at most.
+CROWD = 4_000
 
 _CONTEXTS = "bucket int, key long, gram long, at int, left binary, right binary"
 
@@ -137,6 +143,42 @@ def reach(gram: np.ndarray, left: list[bytes], right: list[bytes], side: int) ->
     return far_left, far_right
 
 
+def crowded_spans(anchors: DataFrame, side: int) -> DataFrame:
+    """(key, start, end) of the repeated strings around each anchor, without gathering the anchors of a gram.
+
+    A string takes ``l`` bytes on the left and ``side - l`` on the right. Three
+    steps look at ever shorter ranges of ``l``. Anchors that agree in all bytes
+    that a range can take are repeated throughout it, and one of them stands
+    for all in the next step. That step has only ranges in which different
+    anchors agree in the bytes that every string of the range takes.
+    """
+    todo = anchors.withColumns({"low": F.lit(0), "high": F.lit(side)})
+    n_left, n_right = F.octet_length("left"), F.octet_length("right")
+    cut = lambda text, n: F.substring(text, F.lit(1), n)
+    spans = []
+    for width in (side + 1, isqrt(side + 1), 1):
+        parts = cut_lineage(
+            todo.withColumn("from", F.explode(F.sequence("low", "high", F.lit(width))))
+            .withColumn("to", F.least(F.col("from") + width - 1, "high"))
+            .withColumns({"least": F.greatest("from", F.lit(side) - n_right), "most": F.least("to", n_left)})
+            .where("least <= most")
+            .select(
+                "key", "at", "from", "to", "least", "most",
+                F.xxhash64("gram", "from", cut("left", F.col("from")), cut("right", side - F.col("to"))).alias("shared"),
+                F.xxhash64("gram", "from", cut("left", F.col("to")), cut("right", side - F.col("from"))).alias("whole"),
+            )
+        )
+        kinds = parts.groupBy("shared", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "from", "to")).alias("one"))
+        kinds = cut_lineage(kinds)
+        copied = kinds.where("n > 1").select("whole")
+        spans.append(parts.join(copied, "whole").select("key", (F.col("at") - F.col("most")).alias("start"), (F.col("at") + GRAM + side - F.col("least")).alias("end")))
+        if width > 1:
+            met = cut_lineage(kinds.groupBy("shared").agg(F.count("*").alias("kinds")).where("kinds > 1").select("shared"))
+            ranges = kinds.join(met, "shared").select("one.key", "one.at", F.col("one.from").alias("low"), F.col("one.to").alias("high"))
+            todo = anchors.join(ranges, ["key", "at"])
+    return spans[0].unionByName(spans[1]).unionByName(spans[2])
+
+
 def strip_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) after removing every byte inside a repeated string.
 
@@ -184,13 +226,13 @@ def strip_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             {"key": table.column("key").to_numpy()[found], "start": (at - left)[found].astype(np.int32), "end": (at + GRAM + right)[found].astype(np.int32)}
         )
 
-    found = (
-        active.mapInArrow(contexts, _CONTEXTS)
-        .groupBy("bucket")
-        .applyInArrow(spans, "key long, start int, end int")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    anchors = cut_lineage(active.mapInArrow(contexts, _CONTEXTS))
+    # few rows: each stands for more than CROWD anchors
+    crowded = F.broadcast(cut_lineage(anchors.groupBy("gram").count().where(F.col("count") > CROWD).select("gram")))
+    found = anchors.join(crowded, "gram", "left_anti").select(anchors.columns).groupBy("bucket").applyInArrow(spans, "key long, start int, end int")
+    if not crowded.isEmpty():
+        found = found.unionByName(crowded_spans(anchors.join(crowded, "gram", "left_semi"), window - GRAM))
+    found = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -82,6 +82,25 @@ def test_repeated_strings_match_brute_force(docs, rows):
     assert sum(r[2] for r in got) > 0
 
 
+@pytest.mark.parametrize("crowd", [1, 8])
+def test_strings_with_many_copies_are_not_sorted_in_one_task(spark, docs, rows, monkeypatch, crowd):
+    reach = suffixes.reach
+
+    def watched(gram, left, right, side):
+        assert np.unique(gram, return_counts=True)[1].max() <= crowd
+        return reach(gram, left, right, side)
+
+    monkeypatch.setattr(suffixes, "CROWD", crowd)
+    monkeypatch.setattr(suffixes, "reach", watched)
+    # made-up notice inside made-up texts: whole, cut short on either side, and at the edges of a text
+    notice = "".join(chr(97 + i * i % 23) + str(i) for i in range(250))
+    noise = lambda i, n: hashlib.sha512(str(i).encode()).hexdigest()[:n]
+    added = [(1000 + i, noise(i, i % 90) + notice[i % 7 * 40 : len(notice) - i % 5 * 50] + noise(-i, i % 60)) for i in range(60)]
+    table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(added, "doc_id long, text string"))
+    got = sorted(tuple(r) for r in suffixes.strip_strings(table).collect())
+    assert got == brute_strings([r[:2] for r in rows] + added)
+
+
 def test_groups_match_brute_force(docs, rows):
     got = sorted(tuple(r) for r in near_duplicates.group_documents(docs).collect())
     assert got == brute_groups([r[:2] for r in rows])
