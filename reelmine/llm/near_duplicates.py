@@ -5,6 +5,9 @@ documents that might be linked; its nodes hold the OR of their documents'
 shingle bitmaps and the range of their set sizes. Two trees' nodes are compared
 from the top down, and a pair of nodes is given up as soon as the largest
 overlap that it allows is too small. Sets are compared exactly at the leaves.
+In large groups, sets are first linked inside the leaves, and a few of each
+linked bunch meet in new leaves. Nodes whose sets are all connected by then
+need no comparison.
 
 Most documents never get that far. Hashes put shingles in a fixed order, and of
 the first third of a set, almost half must occur in some other document, else no
@@ -34,6 +37,8 @@ BITMAP_WORDS = 16
 LEAF_BITMAP_WORDS = 64
 LEAF_DOCS = 512
 FAN_OUT = 8
+# Sets that stand for a linked bunch when bunches of different leaves meet.
+ENVOYS = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,17 +145,19 @@ def _nodes(leaves: DataFrame, level: int) -> DataFrame:
     shift = (level * (FAN_OUT.bit_length() - 1))
     bits = [F.expr(f"bit_or(bits[{i}])").alias(f"w{i}") for i in range(BITMAP_WORDS)]
     nodes = leaves.groupBy("group", F.shiftright("leaf", shift).alias("node")).agg(
-        *bits, F.min("n").alias("low"), F.max("n").alias("high"), F.max("hidden").alias("hidden")
-    )
-    return nodes.select("group", "node", F.array(*[f"w{i}" for i in range(BITMAP_WORDS)]).alias("bits"), "low", "high", "hidden")
+        *bits, F.min("n").alias("low"), F.max("n").alias("high"), F.max("hidden").alias("hidden"),
+        F.min("label").alias("first"), F.max("label").alias("last"),
+    )
+    return nodes.select("group", "node", F.array(*[f"w{i}" for i in range(BITMAP_WORDS)]).alias("bits"), "low", "high", "hidden", "first", "last")
 
 
 def _may_link(a: str, b: str) -> Column:
-    """Whether some pair of sets below two nodes can be linked, by their size ranges and largest possible overlap."""
+    """Whether two nodes can hold a link between sets not yet connected, by their labels, size ranges and largest possible overlap."""
     common = sum((F.bit_count(F.col(f"{a}.bits")[i].bitwiseAND(F.col(f"{b}.bits")[i])) for i in range(BITMAP_WORDS)), F.lit(0))
     most = common + F.least(f"{a}.hidden", f"{b}.hidden")
     sizes = (F.col(f"{a}.low") * PERCENT <= F.col(f"{b}.high") * 100) & (F.col(f"{b}.low") * PERCENT <= F.col(f"{a}.high") * 100)
-    return sizes & (most * (100 + PERCENT) >= (F.col(f"{a}.low") + F.col(f"{b}.low")) * PERCENT)
+    apart = F.least(f"{a}.first", f"{b}.first") < F.greatest(f"{a}.last", f"{b}.last")
+    return apart & sizes & (most * (100 + PERCENT) >= (F.col(f"{a}.low") + F.col(f"{b}.low")) * PERCENT)
 
 
 def leaf_pairs(leaves: DataFrame) -> DataFrame:
@@ -163,8 +170,8 @@ def leaf_pairs(leaves: DataFrame) -> DataFrame:
     while level:
         level -= 1
         nodes = cut_lineage(_nodes(leaves, level))
-        left = nodes.select("group", F.expr(f"node DIV {FAN_OUT}").alias("a"), F.struct("node", "bits", "low", "high", "hidden").alias("x"))
-        right = nodes.select("group", F.expr(f"node DIV {FAN_OUT}").alias("b"), F.struct("node", "bits", "low", "high", "hidden").alias("y"))
+        left = nodes.select("group", F.expr(f"node DIV {FAN_OUT}").alias("a"), F.struct("node", "bits", "low", "high", "hidden", "first", "last").alias("x"))
+        right = nodes.select("group", F.expr(f"node DIV {FAN_OUT}").alias("b"), F.struct("node", "bits", "low", "high", "hidden", "first", "last").alias("y"))
         pairs = (
             pairs.join(left, ["group", "a"]).join(right, ["group", "b"])
             .where((F.col("x.node") <= F.col("y.node")) & _may_link("x", "y"))
@@ -173,10 +180,14 @@ def leaf_pairs(leaves: DataFrame) -> DataFrame:
     return pairs
 
 
-def _links(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Enough links to connect all linked sets; with two sides, only links between them are looked for."""
+def _links(sets: list[np.ndarray], side: np.ndarray, label: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Enough links to connect all linked sets, and the bunch that each set is in then.
+
+    Sets with equal labels are connected already. With two sides, only links between them are looked for.
+    """
     order = np.argsort([len(s) for s in sets], kind="stable")
-    top = list(range(len(sets)))
+    _, first, kind = np.unique(label, return_index=True, return_inverse=True)
+    top, found = first[kind].tolist(), []
 
     def root(i: int) -> int:
         while top[i] != i:
@@ -203,37 +214,72 @@ def _links(sets: list[np.ndarray], side: np.ndarray) -> Iterator[tuple[int, int]
             common = len(np.intersect1d(a, b, assume_unique=True))
             if common * 100 >= PERCENT * (len(a) + len(b) - common):
                 top[root(i)] = root(j)
-                yield i, j
+                found.append((i, j))
+    return found, np.array([root(i) for i in range(len(sets))])
 
 
-def find_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all linked sets of each group."""
-    hidden = F.col("n") - sum((F.bit_count(F.col("bits")[i]) for i in range(BITMAP_WORDS)), F.lit(0))
-    # leaves of narrow size ranges rule each other out; of equal sizes, similar sets often share their smallest shingle
-    order = F.row_number().over(Window.partitionBy("group").orderBy("n", "smallest", "key"))
-    placed = cut_lineage(
-        sets.select("key", "n", F.col("shingles")[0].alias("smallest")).join(groups, "key")
-        .select("key", "group", F.floor((order - 1) / LEAF_DOCS).cast("int").alias("leaf"))
-    )
-    leaves = sets.join(placed, "key").withColumn("hidden", hidden)
-    pairs = cut_lineage(leaf_pairs(leaves.select("group", "leaf", "n", "bits", "hidden")))
-    members = leaves.select("group", "leaf", "key", "shingles")
-    ends = pairs.select("group", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("leaf"))
-    meeting = ends.join(members, ["group", "leaf"]).withColumn("part", F.pmod(F.xxhash64("group", "a", "b"), F.lit(1 << 12)))
+def _into_leaves(sized: DataFrame, *order: str) -> DataFrame:
+    """Add the leaf of each set, by the given order inside its group."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy(*order, "n", "smallest", "key"))
+    return cut_lineage(sized.withColumn("leaf", F.floor((place - 1) / LEAF_DOCS).cast("int")))
+
+
+def _compare(meeting: DataFrame) -> DataFrame:
+    """Links (a, b) among the sets that meet in each (group, a, b); envoys of large bunches are linked to themselves."""
+    n_envoys = ENVOYS
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("group", "ascending"), ("a", "ascending"), ("b", "ascending")])
         ids = np.stack([table.column(c).to_numpy() for c in ("group", "a", "b")])
         cuts = np.flatnonzero(np.concatenate(([True], (ids[:, 1:] != ids[:, :-1]).any(axis=0), [True])))
-        keys, leaf = table.column("key").to_numpy(), table.column("leaf").to_numpy()
+        keys, leaf, label = (table.column(c).to_numpy() for c in ("key", "leaf", "label"))
         lists = table.column("shingles").combine_chunks()
         found = []
         for start, end in zip(cuts[:-1], cuts[1:]):
             sets = [lists[i].values.to_numpy(zero_copy_only=False) for i in range(start, end)]
-            found += [(keys[start + i], keys[start + j]) for i, j in _links(sets, leaf[start:end])]
+            links, bunch = _links(sets, leaf[start:end], label[start:end])
+            found += [(keys[start + i], keys[start + j]) for i, j in links]
+            for top in np.flatnonzero(np.bincount(bunch) > 2 * n_envoys):
+                found += [(keys[start + i],) * 2 for i in np.flatnonzero(bunch == top)[:n_envoys]]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return meeting.groupBy("part").applyInArrow(compare, "a long, b long")
+    dealt = meeting.withColumn("part", F.pmod(F.xxhash64("group", "a", "b"), F.lit(1 << 12)))
+    return dealt.groupBy("part").applyInArrow(compare, "a long, b long")
+
+
+def _early_links(sets: DataFrame, sized: DataFrame) -> DataFrame:
+    """Links inside the leaves of large groups, then among the envoys of what they connect, until no large bunch is left."""
+    large = sized.groupBy("group").count().where(F.col("count") > LEAF_DOCS).select("group")
+    left = cut_lineage(sized.join(large, "group", "left_semi"))
+    links = left.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    while not left.isEmpty():
+        placed = _into_leaves(left).select("key", "group", "leaf", F.col("leaf").alias("a"), F.col("leaf").alias("b"), F.col("key").alias("label"))
+        found = cut_lineage(_compare(placed.join(sets.select("key", "shingles"), "key")))
+        links = links.unionByName(found.where("a != b"))
+        left = cut_lineage(left.join(found.where("a = b").select(F.col("a").alias("key")), "key", "left_semi"))
+    return links
+
+
+def find_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all linked sets of each group."""
+    hidden = F.col("n") - sum((F.bit_count(F.col("bits")[i]) for i in range(BITMAP_WORDS)), F.lit(0))
+    sized = cut_lineage(sets.select("key", "n", F.col("shingles")[0].alias("smallest")).join(groups, "key"))
+    early = _early_links(sets, sized)
+    if not early.isEmpty():
+        known = cut_lineage(components(early))
+        large = known.groupBy(F.col("label").alias("bunch")).count().where(F.col("count") > LEAF_DOCS).select("bunch")
+        known = known.join(F.broadcast(large), F.col("label") == F.col("bunch"), "left")
+        sized = sized.join(known, F.col("key") == F.col("node"), "left").withColumn("label", F.coalesce("label", "key"))
+    else:
+        sized = sized.withColumns({"label": F.col("key"), "bunch": F.lit(0)})
+    # Large bunches fill leaves of their own. Leaves of narrow size ranges rule each other out; of equal sizes, similar
+    # sets often share their smallest shingle.
+    placed = _into_leaves(sized, "bunch").select("key", "group", "leaf", "label")
+    leaves = sets.join(placed, "key").withColumn("hidden", hidden)
+    pairs = cut_lineage(leaf_pairs(leaves.select("group", "leaf", "n", "bits", "hidden", "label")))
+    members = leaves.select("group", "leaf", "key", "label", "shingles")
+    ends = pairs.select("group", "a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("leaf"))
+    return early.unionByName(_compare(ends.join(members, ["group", "leaf"])))
 
 
 def count_shingles(docs: DataFrame) -> DataFrame:

@@ -137,6 +137,25 @@ def test_large_group_spans_several_leaves(spark, monkeypatch):
     assert sorted(tuple(r) for r in got.collect()) == brute_groups(rows)
 
 
+def test_connected_leaves_are_not_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEAF_DOCS", 8)
+    monkeypatch.setattr(near_duplicates, "ENVOYS", 2)
+    counts, leaf_pairs = [], near_duplicates.leaf_pairs
+
+    def counted(leaves):
+        pairs = leaf_pairs(leaves)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "leaf_pairs", counted)
+    base = [f"w{i}" for i in range(140)]
+    rows = [(i, " ".join(base[:i] + [f"x{i}"] + base[i + 1 :])) for i in range(120)]
+    got = near_duplicates.group_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == {0}
+    # 15 leaves make 120 pairs
+    assert counts[0] <= 30
+
+
 def test_blind_trie_sorts():
     rng = np.random.default_rng(1)
     strings = [bytes(rng.integers(97, 99, 6).astype(np.uint8)) for _ in range(50)]
