@@ -46,6 +46,15 @@ def test_noise_is_told_from_prose(spark):
     assert {r["doc_id"] for r in kept.collect()} == {r["doc_id"] for r in judged.collect()} == {i for i, t in prose if len(t.split()) >= 20}
 
 
+def test_few_abusive_words_are_enough(spark):
+    # invented prose, some of it with one made-up insult
+    prose = " ".join(f"{a}{b}ing {a}{b}ed" for a in "bcdfg" for b in "aeiou")
+    rows = [(i, prose + " zugzwoq" * (i >= 60)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = quality.judge_documents(docs, docs.where("doc_id < 50").select("doc_id")).where("kept")
+    assert {r["doc_id"] for r in kept.collect()} == set(range(60))
+
+
 def test_water_filling_shares_out_what_capped_sources_leave(spark):
     rows = [("a", 100, 5.0), ("b", 1000, 2.0), ("c", 1000, 1.0), (None, 0, 1.0), ("e", 50, 0.0)]
     got = {r["source"]: r["target"] for r in mixing.water_fill(spark.createDataFrame(rows, "source string, source_size long, weight double"), 1.0, 2.0).collect()}
