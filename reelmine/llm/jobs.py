@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmine.llm import decontaminate, mixing, near_duplicates, passages, pii, quality, sharding, suffixes
+from reelmine.llm import decontaminate, divergence, mixing, near_duplicates, passages, pii, quality, sharding, suffixes, toxicity
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 N_SHARDS = 40
+# Documents scored from here on count as toxic.
+TOXIC_SCORE = 0.7
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,3 +61,16 @@ def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def strip_strings(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur more than once."""
     return suffixes.strip_strings(read(spark, tables, "documents"))
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; ``held_out`` marks the other third."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read(spark, tables, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = toxicity.score_documents(read(spark, tables, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def audit_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words mark them."""
+    return divergence.audit_sources(read(spark, tables, "documents"))
