@@ -15,7 +15,7 @@ All arithmetic is exact: shares are whole numbers of parts in ``SCALE``.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,27 +29,41 @@ SCALE = 1_000_000_000
 # A term counts if this many documents of its language hold it.
 MIN_DOCS = 3
 TOP_TERMS = 200
-# ASCII characters other than letters separate terms.
-BREAKS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms that a task counts before it sends them on.
+MAX_HELD = 500_000
+# ASCII characters other than letters separate terms, ASCII capitals turn small, and all other bytes stay.
+LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
     """(lang, term, counts): per language the terms of at least ``MIN_DOCS`` documents, with (source, n) in the order of the sources."""
-    terms = F.array_remove(F.split(F.translate("text", UPPER, LOWER), BREAKS), "")
-    uses = docs.select("lang", "source", terms.alias("terms")).select(
-        "lang",
-        "source",
-        F.explode(
-            F.concat(
-                F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
-                F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs"))),
-            )
-        ).alias("use"),
-    )
-    by_source = uses.groupBy("lang", "use.term", "source").agg(F.sum("use.n").alias("n"), F.sum("use.docs").alias("docs"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (uses, documents) in held.items():
+                columns = [[lang] * len(uses), [source] * len(uses), list(uses), list(uses.values()), [documents[term] for term in uses]]
+                kinds = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["lang", "source", "term", "n", "docs"])
+            held.clear()
+
+        for batch in batches:
+            for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text"))):
+                terms = text.as_py().translate(LETTERS).split()
+                uses, documents = held[lang.as_py(), source.as_py()]
+                uses.update(terms)
+                documents.update(set(terms))
+            if sum(len(uses) for uses, _ in held.values()) > MAX_HELD:
+                yield from flush()
+        yield from flush()
+
+    uses = docs.select("lang", "source", F.col("text").cast("binary").alias("text"))
+    uses = uses.mapInArrow(count, "lang string, source string, term binary, n long, docs long")
+    by_source = uses.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     return (
-        by_source.groupBy("lang", "term")
+        by_source.groupBy("lang", F.col("term").cast("string").alias("term"))
         .agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"), F.sum("docs").alias("docs"))
         .where(F.col("docs") >= MIN_DOCS)
         .drop("docs")
