@@ -29,6 +29,8 @@ from reelmine.session import cut_lineage
 MIN_DOCS, MIN_ODDS, MAX_TERMS = 3, 10.0, 1_000
 # Shorter terms must match exactly: too many other words are one edit away.
 MIN_EDIT_LETTERS = 5
+# Labelled documents to learn from, at most; a hash of their ids chooses them.
+MAX_LABELLED = 200_000
 # Characters before and after a term that tell quotation from abuse.
 WINDOW = 80
 # Words remembered by a task, so that common ones are looked up once.
@@ -179,11 +181,12 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) for every row: how likely the text is abusive, from 0 to 1.
 
     ``labels`` has (doc_id, toxic) of the documents to learn from, 1 for abusive
-    ones; null labels are left out. Null texts count as empty and get a score
+    ones; null labels are left out, and ``MAX_LABELLED`` are enough. Null texts count as empty and get a score
     like any text without abuse. Without labels of both kinds every score is 0.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = F.broadcast(cut_lineage(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)))
     lexicon = learn_lexicon(docs.join(labels, "doc_id"))
     weighed = cut_lineage(weigh_terms(docs, lexicon))
     if not lexicon:
