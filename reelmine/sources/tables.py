@@ -53,6 +53,14 @@ POINTS = T.StructType(
     ]
 )
 
+POINT_ARRIVALS = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("arrived_at", T.LongType()),
+        T.StructField("features", T.ArrayType(T.DoubleType())),
+    ]
+)
+
 INITIAL_CENTROIDS = T.StructType(
     [
         T.StructField("cluster", T.IntegerType()),
@@ -82,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "score_rows": SCORE_ROWS,
     "baskets": BASKETS,
     "points": POINTS,
+    "point_arrivals": POINT_ARRIVALS,
     "initial_centroids": INITIAL_CENTROIDS,
     "links": LINKS,
     "raw_lines": RAW_LINES,

@@ -11,7 +11,8 @@ all rows have arrived equals the batch job's.
 
 ``trigger_once=True`` (the default) processes everything available and
 stops, in as many micro-batches as ``max_files_per_trigger`` gives; with
-``False`` the query keeps running and is returned to the caller.
+``False`` the query keeps running (``spark.streams.active`` holds it) and the
+returned table shows what it had written at the time of the call.
 """
 
 from __future__ import annotations
@@ -48,11 +49,12 @@ def stream_source(
     return reader.parquet(path)
 
 
-def _source(spark, tables_dir, name, source, max_files):
+def table_stream(spark: SparkSession, tables_dir: str, name: str, source: str | None, max_files: int | None) -> DataFrame:
+    """Table ``name`` as a stream, from ``source`` instead of the folder of tables when given."""
     return stream_source(spark, source or tables.table_path(tables_dir, name), tables.SCHEMAS[name], max_files)
 
 
-def _run(
+def run_query(
     query_df: DataFrame,
     out: str,
     on_batch: Callable[[DataFrame, int], None] | None,
@@ -60,6 +62,7 @@ def _run(
     trigger_once: bool,
     sink_path: str | None = None,
 ) -> StreamingQuery:
+    """Start a stream that hands its batches to ``on_batch``, or writes them to ``sink_path``; wait for its end if it has one."""
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", f"{out}/_checkpoint")
     if on_batch is not None:
         writer = writer.foreachBatch(on_batch)
@@ -110,14 +113,14 @@ def stream_out_degrees(
 ) -> DataFrame:
     """Running out-degree per node over appended links."""
     out = output_dir(spark, "stream_out_degrees", out_dir)
-    links = _source(spark, tables_dir, "links", source, max_files_per_trigger)
+    links = table_stream(spark, tables_dir, "links", source, max_files_per_trigger)
     counts = (
         links.where(F.col("dst").isNotNull())
         .groupBy(F.col("src").alias("node"))
         .agg(F.count(F.lit(1)).alias("out_degree"))
     )
     schema = _schema(OUT_DEGREES)
-    _run(counts, out, _upsert(f"{out}/out_degrees", schema, ["node"]), "update", trigger_once)
+    run_query(counts, out, _upsert(f"{out}/out_degrees", schema, ["node"]), "update", trigger_once)
     return sinks.read_latest(spark, f"{out}/out_degrees", schema, ["node"])
 
 
@@ -137,7 +140,7 @@ def stream_genre_period_average(
 ) -> DataFrame:
     """Average rating per genre and period kept current over appended ratings; late rows count."""
     out = output_dir(spark, "stream_genre_period_average", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     occ = broadcast_if_small(rating_ops.genre_occurrences(tables.movie_genres(spark, tables_dir)))
     sums = (
         ratings.where(F.col("rating").isNotNull())
@@ -146,7 +149,7 @@ def stream_genre_period_average(
         .agg(F.sum("rating").alias("sum_rating"), F.count(F.lit(1)).alias("n_rated"))
     )
     schema = _schema(GENRE_PERIOD_SUMS)
-    _run(sums, out, _upsert(f"{out}/sums", schema, ["genre", "period"]), "update", trigger_once)
+    run_query(sums, out, _upsert(f"{out}/sums", schema, ["genre", "period"]), "update", trigger_once)
     snap = sinks.read_latest(spark, f"{out}/sums", schema, ["genre", "period"])
     return snap.select("genre", "period", (F.col("sum_rating") / F.col("n_rated")).alias("avg_rating"))
 
@@ -170,7 +173,7 @@ def stream_most_reviewed_by_genre(
     groups it touched are re-picked and merged into the result table.
     """
     out = output_dir(spark, "stream_most_reviewed_by_genre", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     occ = broadcast_if_small(rating_ops.genre_occurrences(tables.movie_genres(spark, tables_dir)))
     titles = tables.movie_titles(spark, tables_dir)
     counts = (
@@ -191,7 +194,7 @@ def stream_most_reviewed_by_genre(
         _record(picked, result_table, result_schema, ["period", "genre"], batch_id)
         batch.unpersist()
 
-    _run(counts, out, on_batch, "update", trigger_once)
+    run_query(counts, out, on_batch, "update", trigger_once)
     return sinks.read_latest(spark, result_table, result_schema, ["period", "genre"])
 
 
@@ -209,7 +212,7 @@ def stream_build_baskets(
 ) -> DataFrame:
     """Per-user baskets grown as ratings arrive; each batch rebuilds only the users it touched."""
     out = output_dir(spark, "stream_build_baskets", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     pair_schema, basket_schema = _schema(PAIR_COUNTS), _schema(BASKETS)
     pairs_table, baskets_table = f"{out}/pair_counts", f"{out}/baskets"
@@ -226,7 +229,7 @@ def stream_build_baskets(
         _record(rebuilt, baskets_table, basket_schema, ["basket_id"], batch_id)
         batch.unpersist()
 
-    _run(pairs, out, on_batch, "update", trigger_once)
+    run_query(pairs, out, on_batch, "update", trigger_once)
     return sinks.read_latest(spark, baskets_table, basket_schema, ["basket_id"])
 
 
@@ -243,10 +246,10 @@ def stream_above_average_counts(
 ) -> DataFrame:
     """Each user's count of scores above their own line's positive mean, kept current."""
     out = output_dir(spark, "stream_above_average_counts", out_dir)
-    rows = _source(spark, tables_dir, "score_rows", source, max_files_per_trigger)
+    rows = table_stream(spark, tables_dir, "score_rows", source, max_files_per_trigger)
     sums = rating_ops.with_above_mean_count(rows, out="_n").groupBy("user_id").agg(F.sum("_n").alias("n_above"))
     schema = _schema(ABOVE)
-    _run(sums, out, _upsert(f"{out}/above_average_counts", schema, ["user_id"]), "update", trigger_once)
+    run_query(sums, out, _upsert(f"{out}/above_average_counts", schema, ["user_id"]), "update", trigger_once)
     return sinks.read_latest(spark, f"{out}/above_average_counts", schema, ["user_id"])
 
 
@@ -264,7 +267,7 @@ def stream_current_ratings(
     """Current-ratings table upserted per batch: the latest ts per user and movie wins,
     ties to the larger rating; late rows never replace a later value."""
     out = output_dir(spark, "stream_current_ratings", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     latest = (
         ratings.where(F.col("rating").isNotNull())
         .groupBy("user_id", "movie_id")
@@ -277,7 +280,7 @@ def stream_current_ratings(
         rows = batch.select("user_id", "movie_id", F.col("_w.rating").alias("rating"), F.col("_w.ts").alias("ts"))
         _record(rows, table, schema, ["user_id", "movie_id"], batch_id)
 
-    _run(latest, out, on_batch, "update", trigger_once)
+    run_query(latest, out, on_batch, "update", trigger_once)
     return sinks.read_latest(spark, f"{out}/current_ratings", schema, ["user_id", "movie_id"])
 
 
@@ -294,9 +297,9 @@ def stream_distinct_ratings(
     The file sink's log makes the output exactly-once across restarts.
     """
     out = output_dir(spark, "stream_distinct_ratings", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     distinct = ratings.dropDuplicates(["user_id", "movie_id", "rating", "ts"])
-    _run(distinct, out, None, "append", trigger_once, sink_path=f"{out}/distinct_ratings")
+    run_query(distinct, out, None, "append", trigger_once, sink_path=f"{out}/distinct_ratings")
     return spark.read.schema(tables.RATINGS).parquet(f"{out}/distinct_ratings")
 
 
@@ -319,7 +322,7 @@ def stream_daily_genre_counts_watermark(
     are dropped. Days still open when the stream stops are not written.
     """
     out = output_dir(spark, "stream_daily_genre_counts_watermark", out_dir)
-    ratings = _source(spark, tables_dir, "ratings", source, max_files_per_trigger)
+    ratings = table_stream(spark, tables_dir, "ratings", source, max_files_per_trigger)
     occ = broadcast_if_small(rating_ops.genre_occurrences(tables.movie_genres(spark, tables_dir)))
     timed = ratings.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark("event_time", delay)
     daily = (
@@ -332,7 +335,7 @@ def stream_daily_genre_counts_watermark(
             "n_ratings",
         )
     )
-    _run(daily, out, None, "append", trigger_once, sink_path=f"{out}/daily_counts")
+    run_query(daily, out, None, "append", trigger_once, sink_path=f"{out}/daily_counts")
     return spark.read.schema(_schema(DAILY)).parquet(f"{out}/daily_counts")
 
 
@@ -355,14 +358,14 @@ def stream_item_supports(
     Without ``min_support`` it is 1% of the basket rows of the table, at least 2.
     """
     out = output_dir(spark, "stream_item_supports", out_dir)
-    baskets = _source(spark, tables_dir, "baskets", source, max_files_per_trigger)
+    baskets = table_stream(spark, tables_dir, "baskets", source, max_files_per_trigger)
     counts = (
         baskets.select(F.explode(F.filter("items", lambda x: x.isNotNull())).alias("item"))
         .groupBy("item")
         .agg(F.count(F.lit(1)).alias("support"))
     )
     schema = _schema(SUPPORTS)
-    _run(counts, out, _upsert(f"{out}/item_supports", schema, ["item"]), "update", trigger_once)
+    run_query(counts, out, _upsert(f"{out}/item_supports", schema, ["item"]), "update", trigger_once)
     s = min_support or support_threshold(tables.baskets(spark, tables_dir).count(), 100)
     return sinks.read_latest(spark, f"{out}/item_supports", schema, ["item"]).where(F.col("support") >= s)
 
@@ -384,7 +387,7 @@ def stream_rating_lines_ingest(
     outputs; a replayed batch replaces its folders.
     """
     out = output_dir(spark, "stream_rating_lines_ingest", out_dir)
-    raw = _source(spark, tables_dir, "raw_lines", source, max_files_per_trigger)
+    raw = table_stream(spark, tables_dir, "raw_lines", source, max_files_per_trigger)
     lines = raw.where(F.col("feed") == "ratings").select("line_id", "line")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -394,7 +397,7 @@ def stream_rating_lines_ingest(
         parsed.rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
         batch.unpersist()
 
-    _run(lines, out, on_batch, "append", trigger_once)
+    run_query(lines, out, on_batch, "append", trigger_once)
     schema = _schema("line_id bigint, user_id string, movie_id bigint, rating double, ts bigint")
     try:
         return spark.read.parquet(f"{out}/ratings").select(*schema.fieldNames())
