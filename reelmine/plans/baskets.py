@@ -83,12 +83,17 @@ def association_rules(
     return _rules_job(b, out, min_support or default_support(b))
 
 
-def _user_baskets(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, int]:
-    r = tables.ratings(spark, tables_dir)
-    baskets = save(rating_ops.build_baskets(r), f"{out}/baskets")
+def _user_baskets(ratings: DataFrame, out: str) -> tuple[DataFrame, int]:
+    baskets = save(rating_ops.build_baskets(ratings), f"{out}/baskets")
     return baskets, ops.support_threshold(baskets.count(), 200)
 
 
+def rules_of_users(ratings: DataFrame, out: str, min_support: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Per-user baskets of these ratings and the pairwise rules over them, both written under ``out``."""
+    baskets, s = _user_baskets(ratings, out)
+    return baskets, _rules_job(baskets, out, min_support or s)
+
+
 def itemsets_from_ratings(
     spark: SparkSession,
     tables_dir: str,
@@ -98,7 +103,7 @@ def itemsets_from_ratings(
 ) -> DataFrame:
     """Frequent itemsets over per-user baskets built from ratings (baskets written first)."""
     out = output_dir(spark, "itemsets_from_ratings", out_dir)
-    baskets, s = _user_baskets(spark, tables_dir, out)
+    baskets, s = _user_baskets(tables.ratings(spark, tables_dir), out)
     return _write_levels(baskets, f"{out}/itemsets", min_support or s, max_size, False)
 
 
@@ -107,8 +112,7 @@ def rules_from_ratings(
 ) -> DataFrame:
     """Pairwise association rules over per-user baskets built from ratings."""
     out = output_dir(spark, "rules_from_ratings", out_dir)
-    baskets, s = _user_baskets(spark, tables_dir, out)
-    return _rules_job(baskets, out, min_support or s)
+    return rules_of_users(tables.ratings(spark, tables_dir), out, min_support)[1]
 
 
 def approx_frequent_items(
