@@ -24,14 +24,17 @@ ROW_BYTES = 16
 SLICE_ROWS = 4096
 
 
-def number_rows(rows: DataFrame, group: str, order: str, n_rows: int) -> DataFrame:
+def number_rows(rows: DataFrame, group: str, order: str, n_rows: int, crowded: Column | None = None) -> DataFrame:
     """Add ``rank``, counted from 0 without gaps inside each ``group``, in the order of the 64-bit hash ``order``.
 
     The order is cut into slices that are counted first and numbered apart, so
-    a large group is spread over many tasks.
+    a large group is spread over many tasks. Rows that are ``crowded``, as very
+    many share their place in the order, are cut once more by their ``draw``.
     """
     bits = max(1, (n_rows // SLICE_ROWS).bit_length())
-    sliced = rows.withColumn("slice", F.shiftright(order, 64 - bits))
+    crowded = F.lit(False) if crowded is None else crowded
+    apart = F.struct(F.when(crowded, F.col(order)).otherwise(0).alias("order"), F.when(crowded, F.shiftright("draw", 64 - bits)).otherwise(0).alias("draw"))
+    sliced = rows.withColumn("slice", F.struct(F.shiftright(order, 64 - bits).alias("order"), apart.alias("apart")))
     earlier = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         sliced.groupBy(F.col(group).alias("g"), F.col("slice").alias("s"))
@@ -54,12 +57,12 @@ def propagate(cells: DataFrame, quota: Column) -> DataFrame:
     """
     loads = cells.groupBy("shard").agg(F.sum("n").alias("load")).select("shard", (quota - F.col("load")).alias("room"))
     tie = F.xxhash64("link", "shard")
-    lead = F.max(F.struct((F.col("room") > 0).alias("open"), "n", "tie", F.col("shard").alias("to"), "room"))
+    lead = F.max(F.struct("open", "n", "tie", F.col("shard").alias("to"), "room"))
     asked = (
         cells.join(F.broadcast(loads), "shard")
-        .withColumn("tie", tie)
+        .withColumns({"tie": tie, "open": F.col("room") > 0})
         .withColumn("lead", lead.over(Window.partitionBy("link")))
-        .withColumn("asks", F.struct("n", "tie") < F.struct("lead.n", "lead.tie"))
+        .withColumn("asks", F.struct("n", "open", "tie") < F.struct("lead.n", "lead.open", "lead.tie"))
         .select("link", "shard", "n", F.when(F.col("asks"), F.col("lead.to")).alias("to"), F.col("lead.room").alias("room"))
     )
     asked = cut_lineage(asked)
@@ -127,23 +130,22 @@ def shard_documents(docs: DataFrame, n_shards: int = 40, *, rounds: int = ROUNDS
     for _ in range(rounds):
         cells = propagate(cells, quota)
 
-    # Members of a link that ended in several shards are dealt to them by their draw, in proportion.
-    upto = F.sum("n").over(Window.partitionBy("link").orderBy("shard")) / F.sum("n").over(Window.partitionBy("link"))
+    # Members of a link that ended in several shards are counted off to them.
+    link = Window.partitionBy("link")
     homes = (
-        cells.select("link", "shard", upto.alias("upto"))
-        .groupBy("link")
+        cells.select("link", "shard", F.sum("n").over(link.orderBy("shard")).alias("upto"), F.sum("n").over(link).alias("copies"))
+        .groupBy("link", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("upto", "shard"))).alias("homes"))
     )
-    share = F.pmod(F.xxhash64("draw"), F.lit(1 << 30)) / float(1 << 30)
-    home = F.when(F.size("homes") == 1, F.get("homes", F.lit(0))["shard"]).otherwise(
-        F.get(F.filter("homes", lambda h: F.col("share") < h["upto"]), F.lit(0))["shard"]
-    )
-    placed = nodes.join(homes, "link", "left").withColumn("share", share).withColumn("shard", home)
-    wished = cut_lineage(placed.withColumn("torn", F.size("homes") > 1).drop("homes", "share"))
+    placed = nodes.join(homes, "link", "left").withColumn("torn", F.size("homes") > 1)
+    torn = number_rows(placed.where("torn"), "link", "draw", n_rows)
+    home = F.get(F.filter("homes", lambda h: F.col("rank") < h["upto"]), F.lit(0))["shard"]
+    whole = placed.where(~F.coalesce("torn", F.lit(False))).withColumn("shard", F.get("homes", F.lit(0))["shard"])
+    wished = cut_lineage(torn.withColumn("shard", home).drop("rank", "homes").unionByName(whole.drop("homes")))
     # Equal texts stand side by side in the order, those of torn links at its end, so a full shard cuts few others.
     half = F.shiftrightunsigned(F.xxhash64("link"), 1)
     order = F.when(F.col("torn"), half).otherwise(F.lit(-(2**63)) + half)
-    linked = number_rows(wished.where(F.col("shard").isNotNull()).withColumn("order", order), "shard", "order", n_rows)
+    linked = number_rows(wished.where(F.col("shard").isNotNull()).withColumn("order", order), "shard", "order", n_rows, F.col("copies") > SLICE_ROWS)
     linked = cut_lineage(linked.withColumn("fits", F.col("rank") < quota))
     kept = {r["shard"]: r["n"] for r in linked.where("fits").groupBy("shard").agg(F.count("*").alias("n")).collect()}
 
