@@ -2,13 +2,14 @@
 
 A conversation is rendered as one text, each turn as ``### role: text</turn>``
 and a line feed. Control strings inside texts are escaped with a backslash, so
-the turns can be read back exactly. The text is encoded once. Turn spans and
-token spans are both sorted, so binary search finds the tokens of each turn that
-the model should learn to write.
+the turns can be read back exactly. The text is encoded once, and no token
+reaches from a mark into a text. Turn spans and token spans are both sorted, so
+binary search finds the tokens of each turn that the model should learn to write.
 
 Turns arrive sorted by conversation and are handled as a stream. A conversation
 longer than ``PART_CHARS`` is cut between two turns into several parts, so one
-task never holds more than a part (or one longer turn) at a time.
+task never holds more than a part (or one longer turn) at a time. As tokens end
+with their turns, the parts have the tokens that the whole would have.
 """
 
 from __future__ import annotations
@@ -49,8 +50,8 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[1], text)
 
 
-def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The formatted text of (role, text) turns and the spans of the texts that the model should learn."""
+def render(turns: list[tuple[str, str]]) -> tuple[list[str], list[tuple[int, int]]]:
+    """The marks and texts of (role, text) turns in order, and the spans of the texts that the model should learn."""
     pieces, spans, at = [], [], 0
     for role, text in turns:
         head = "### " + _ROLE_CONTROL.sub(lambda m: "\\" + m[0], role) + ": "
@@ -59,7 +60,7 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
             spans.append((at + len(head), at + len(head) + len(body)))
         pieces += (head, body, _END)
         at += len(head) + len(body) + len(_END)
-    return "".join(pieces), spans
+    return pieces, spans
 
 
 def parse(formatted: str) -> Iterator[tuple[str, str]]:
@@ -72,24 +73,32 @@ def parse(formatted: str) -> Iterator[tuple[str, str]]:
         at = end.end()
 
 
-def align(spans: list[tuple[int, int]], offsets: list[tuple[int, int]], length: int) -> tuple[np.ndarray, list[dict]]:
-    """Mask of the tokens that meet a span, and the characters that those tokens cover inside it.
+def token_spans(pieces: list[str], offsets: list[tuple[int, int]], piece_of: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every token in the joined pieces, from its offsets inside its own piece.
 
     Tokenizers may leave blanks out of the offsets. Such characters count to
-    the token that follows them, or to the last one at the end of the text.
+    the token that follows them, or to the last one of their piece.
     """
-    mask = np.zeros(len(offsets), bool)
-    ends = np.maximum.accumulate(np.array([end for _, end in offsets], np.int64)) if offsets else np.zeros(0, np.int64)
-    if len(ends):
-        ends[-1] = length
-    starts = np.minimum(np.array([start for start, _ in offsets], np.int64), np.concatenate(([0], ends[:-1]))) if offsets else ends
-    covered = []
+    if not offsets:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    piece_ends = np.cumsum([len(piece) for piece in pieces])
+    piece = np.array(piece_of)
+    begins = (piece_ends - [len(piece) for piece in pieces])[piece]
+    starts, ends = (np.array(side, np.int64) + begins for side in zip(*offsets))
+    last = np.append(piece[1:] != piece[:-1], True)
+    ends[last] = piece_ends[piece[last]]
+    return np.minimum(starts, np.concatenate(([0], ends[:-1]))), ends
+
+
+def align(spans: list[tuple[int, int]], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[dict]]:
+    """Mask of the tokens that meet a span, and the characters that those tokens cover."""
+    mask, covered = np.zeros(len(ends), bool), []
     for start, end in spans:
         first = int(np.searchsorted(ends, start, "right"))
         last = int(np.searchsorted(starts, end, "left"))
         if start < end and first < last:
             mask[first:last] = True
-            covered.append({"start": max(start, int(starts[first])), "end": min(end, int(ends[last - 1]))})
+            covered.append({"start": int(starts[first]), "end": int(ends[last - 1])})
     return mask, covered
 
 
@@ -109,11 +118,11 @@ def format_conversations(turns: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
         def row(key: int | None, part: int, held: list[tuple[str, str]]) -> dict:
-            text, spans = render(held)
-            encoded = tokenizer.encode(text, add_special_tokens=False)
-            mask, covered = align(spans, encoded.offsets, len(text))
+            pieces, spans = render(held)
+            encoded = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+            mask, covered = align(spans, *token_spans(pieces, encoded.offsets, encoded.word_ids))
             return {
-                "conv_id": key, "part": part, "n_turns": len(held), "formatted": text,
+                "conv_id": key, "part": part, "n_turns": len(held), "formatted": "".join(pieces),
                 "input_ids": encoded.ids, "loss_mask": mask, "loss_spans": covered,
             }
 

@@ -156,6 +156,27 @@ def test_chats_read_back_exactly(spark, monkeypatch):
     assert all(len(r["input_ids"]) == len(r["loss_mask"]) for r in formatted.collect())
 
 
+def test_only_what_the_assistant_said_is_learned(spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(file)
+    # made-up answers that begin and end with blanks, signs and parts of the template's marks
+    said = ["Hello there.", "  two blanks ", "<", "</", "\n", " ", "### ", "é🙂", "...", "x" * 3000, "#", "\\"]
+    rows = [(i % 5, i, role, text) for i, text in enumerate(said) for role, text in (("user", "go."), ("assistant", text))]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tokens = {}
+    for part_chars in (1_000_000, 10):
+        monkeypatch.setattr(chat, "PART_CHARS", part_chars)
+        tokens[part_chars] = defaultdict(list)
+        for r in chat.format_conversations(turns, file).orderBy("conv_id", "part").collect():
+            tokens[part_chars][r["conv_id"]] += zip(r["input_ids"], r["loss_mask"])
+    assert tokens[10] == tokens[1_000_000]
+    for conv, pairs in tokens[10].items():
+        learned = tokenizer.decode([token for token, learn in pairs if learn])
+        assert learned == "".join(chat.escape(text) for i, text in enumerate(said) if i % 5 == conv)
+
+
 def test_archives_convert(spark, out_dir):
     # two invented archives, one for each version of the header line
     http = b"HTTP/1.0 200 OK\r\nX-Id: %d\r\n\r\n"
