@@ -20,17 +20,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.session import cut_lineage
+
 EDIT_SHARE = 0.2
-MIN_ITEM_WORDS = 5
+# Documents are dropped only for items of this many words; shorter ones stand in many texts by chance.
+MIN_DROP_WORDS = 5
 # Characters of items that one scan of the documents looks for, at most about.
 BLOCK_CHARS = 20_000_000
 
 _SIGNS = re.compile(r"\W+")
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff]")
 
 
 def normal(text: str | None) -> str:
-    """Lower-case words between single spaces, one space at either end."""
-    return f" {_SIGNS.sub(' ', (text or '').lower()).strip()} "
+    """Lower-case words between single spaces, one space at either end. Characters of unspaced scripts are words."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return f" {_SIGNS.sub(' ', text).strip()} "
 
 
 def edit_distance(item: list[str], words: list[str], budget: int) -> int | None:
@@ -54,14 +62,14 @@ def edit_distance(item: list[str], words: list[str], budget: int) -> int | None:
     return best if best <= budget else None
 
 
-def matcher(items: list[tuple[int, str]], edit_share: float = EDIT_SHARE) -> Callable[[str | None], dict[int, int]]:
-    """A function from a text to the items in it, each with its edit distance."""
+def matcher(items: list[tuple[int, str]], min_words: int = 1, edit_share: float = EDIT_SHARE) -> Callable[[str | None], dict[int, int]]:
+    """A function from a text to the items of at least ``min_words`` in it, each with its edit distance."""
     import ahocorasick
 
     wanted, pieces = {}, defaultdict(list)
     for key, text in items:
         words = normal(text).split()
-        if len(words) < MIN_ITEM_WORDS:
+        if len(words) < min_words:
             continue
         budget = int(len(words) * edit_share)
         wanted[key] = (words, budget)
@@ -111,9 +119,9 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits) for every benchmark item that a document holds.
 
-    Case, punctuation and spacing don't count. Null and empty texts hold
-    nothing; items of fewer than five words are too common to tell and are
-    left out, as are null ones. Repeated documents give repeated rows, items
+    Case, punctuation and spacing don't count. Items of fewer than five words
+    must occur unchanged. Null and empty texts hold nothing, and items without
+    words are nowhere. Repeated documents give repeated rows, items
     that share an id count as one, and empty tables give no rows.
     """
 
@@ -135,24 +143,26 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         return run
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = [texts.mapInArrow(scan(block), "doc_id long, item_id long, edits int") for block in _blocks(items)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.unionByName(more)
+    out = None
+    for block in _blocks(items):
+        if out is not None:
+            out = cut_lineage(out)  # the plan lets go of the block before
+        found = texts.mapInArrow(scan(block), "doc_id long, item_id long, edits int")
+        out = found if out is None else out.unionByName(found)
     return out
 
 
 def remove_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; see :func:`find_leaks`."""
+    """The documents that hold no benchmark item of ``MIN_DROP_WORDS`` or more, with all their columns; see :func:`find_leaks`."""
 
     def scan(block: list[tuple[int, str]], column: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            find = matcher(block)
+            find = matcher(block, MIN_DROP_WORDS)
             for batch in batches:
                 yield batch.filter(pa.array([not find(text.as_py()) for text in batch.column(column)], pa.bool_()))
 
         return run
 
-    for block in _blocks(items):
-        docs = docs.mapInArrow(scan(block, docs.columns.index("text")), docs.schema)
+    for number, block in enumerate(_blocks(items)):
+        docs = (cut_lineage(docs) if number else docs).mapInArrow(scan(block, docs.columns.index("text")), docs.schema)
     return docs

@@ -113,14 +113,25 @@ def test_identifiers(spark):
     assert got[40]["n_email"] == 0 and got[40]["spans"] == "email:9:34"
 
 
-def test_leaks_survive_edits(spark):
+def test_leaks_survive_edits(spark, monkeypatch):
     item = "the quick brown fox jumps over the lazy dog while nine old owls watch from a tall dark tree tonight"
     edited = item.replace("quick", "QUICK,").replace("nine", "ten").replace("tall ", "")
     rows = [(1, f"before {item} after"), (2, f"some words {edited}. more"), (3, item[:60]), (4, None), (5, ""), (6, "unrelated " * 50)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    items = spark.createDataFrame([(7, item), (8, None), (9, "the")], "item_id long, text string")
-    assert sorted(map(tuple, decontaminate.find_leaks(docs, items).collect())) == [(1, 7, 0), (2, 7, 2)]
+    items = spark.createDataFrame([(7, item), (8, None), (9, "lazy dog"), (10, "?")], "item_id long, text string")
+    want = [(1, 7, 0), (1, 9, 0), (2, 7, 2), (2, 9, 0), (3, 9, 0)]
+    assert sorted(map(tuple, decontaminate.find_leaks(docs, items).collect())) == want
     assert sorted(r["doc_id"] for r in decontaminate.remove_leaks(docs, items).collect()) == [3, 4, 5, 6]
+    monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 10)
+    assert sorted(map(tuple, decontaminate.find_leaks(docs, items).collect())) == want
+    assert sorted(r["doc_id"] for r in decontaminate.remove_leaks(docs, items).collect()) == [3, 4, 5, 6]
+
+
+def test_leaks_in_scripts_without_spaces():
+    item = "今日は天気がとても良いので公園へ行きます"
+    find = decontaminate.matcher([(1, item), (2, "公園")])
+    assert find(f"前の文。{item}。次の文") == {1: 0, 2: 0}
+    assert find(item.replace("天気", "気分")) == {1: 2, 2: 0} and find("天気が良い") == {}
 
 
 def test_edit_distance_matches_dynamic_programming():
