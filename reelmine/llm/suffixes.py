@@ -3,24 +3,24 @@
 Only suffixes at anchors are sorted. An anchor is a place whose next ``GRAM``
 bytes have the smallest hash among its neighbours; every string of ``window``
 bytes holds one, at the same place in each of its copies. Anchors whose bytes
-occur once are dropped at once. The others meet by those bytes, each with the
-text on both sides, and are put in suffix order twice, reading away from the
-anchor to the right and to the left.
+occur once are dropped at once. Of the others, those with equal text on both
+sides count as one. They meet by their own bytes and are put in suffix order
+twice, reading away from the anchor to the right and to the left.
 
 The order comes from a deep-shallow sort: whole machine words order most
 suffixes within a shallow depth; those that still agree go into a blind trie,
 which looks only at the bytes where they part. Long common prefixes then show,
 for each anchor, how far a repeated string reaches.
 
-Bytes with very many anchors would fill one task with their surroundings. Such
-anchors meet by hashes of the surroundings instead, see :func:`crowded_spans`.
+Bytes with very many different surroundings would fill one task. They meet in
+smaller groups, by more of the bytes around them, see :func:`split_crowds`.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from math import isqrt
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,10 @@ from reelmine.session import cut_lineage
 WINDOW = 400
 GRAM = 200
 SHALLOW_WORDS = 4
-# Anchors with the same bytes that are sorted in one task, at most.
+# Surroundings of the same bytes that are sorted in one task, at most.
 CROWD = 4_000
 
-_CONTEXTS = "bucket int, key long, gram long, at int, left binary, right binary"
+_ANCHORS = "key long, gram long, at int, until int, left binary, right binary"
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -115,25 +115,27 @@ def suffix_order(gram: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.nda
     return order, np.concatenate(([-1], np.where(g[1:] == g[:-1], common, -1)))
 
 
-def reach(gram: np.ndarray, left: list[bytes], right: list[bytes], side: int) -> tuple[np.ndarray, np.ndarray]:
+def reach(group: np.ndarray, left: list[bytes], right: list[bytes], low: np.ndarray, high: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
     """How far repeated strings reach to the left and right of each anchor's gram; -1 where there is none.
 
-    A string takes ``l`` bytes on the left and ``side - l`` on the right. It is
-    repeated if another anchor agrees in both, which the suffix orders tell.
+    A string takes ``l`` bytes on the left, from ``low`` to ``high``, and
+    ``side - l`` on the right. It is repeated if another anchor of the group
+    agrees in both, which the suffix orders tell.
     """
-    n = len(gram)
+    n = len(group)
     lengths = [np.array([len(s) for s in strings]) for strings in (left, right)]
     orders = []
     for strings in (left, right):
         text = np.frombuffer(b"".join(s.ljust(side, b"\0") for s in strings), np.uint8).reshape(n, side)
-        orders.append(suffix_order(gram, text))
+        orders.append(suffix_order(group, text))
     far_left, far_right = np.full(n, -1), np.full(n, -1)
+    least, most = np.maximum(low, side - lengths[1]), np.minimum(high, lengths[0])
     names = np.empty((2, n), np.int64)
     for l in range(side + 1):
         for k, depth in enumerate((l, side - l)):
             order, common = orders[k]
             names[k, order] = np.cumsum(common < depth)
-        fits = np.flatnonzero((lengths[0] >= l) & (lengths[1] >= side - l))
+        fits = np.flatnonzero((least <= l) & (l <= most))
         both = names[0, fits] * (n + 1) + names[1, fits]
         by_name = np.argsort(both)
         same = both[by_name[1:]] == both[by_name[:-1]]
@@ -143,40 +145,41 @@ def reach(gram: np.ndarray, left: list[bytes], right: list[bytes], side: int) ->
     return far_left, far_right
 
 
-def crowded_spans(anchors: DataFrame, side: int) -> DataFrame:
-    """(key, start, end) of the repeated strings around each anchor, without gathering the anchors of a gram.
+def split_crowds(contexts: DataFrame, side: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Groups of at most ``CROWD`` contexts that can repeat each other, and (context, left, right) for those that do already.
 
-    A string takes ``l`` bytes on the left and ``side - l`` on the right. Three
-    steps look at ever shorter ranges of ``l``. Anchors that agree in all bytes
-    that a range can take are repeated throughout it, and one of them stands
-    for all in the next step. That step has only ranges in which different
-    anchors agree in the bytes that every string of the range takes.
+    A string takes ``l`` bytes on the left and ``side - l`` on the right. A
+    group begins with all values of ``l``. A crowded one is halved by ``l``: the
+    strings of either half share more bytes, so its contexts meet only where
+    they agree in these. Contexts that agree in all bytes that a half can take
+    repeat each other throughout it, and one stands for all from then on.
     """
-    todo = anchors.withColumns({"low": F.lit(0), "high": F.lit(side)})
+    groups = contexts.select("context", "left", "right", F.lit(0).alias("low"), F.lit(side).alias("high"), F.col("context.gram").alias("group"))
+    small, sure = [], []
     n_left, n_right = F.octet_length("left"), F.octet_length("right")
     cut = lambda text, n: F.substring(text, F.lit(1), n)
-    spans = []
-    for width in (side + 1, isqrt(side + 1), 1):
-        parts = cut_lineage(
-            todo.withColumn("from", F.explode(F.sequence("low", "high", F.lit(width))))
-            .withColumn("to", F.least(F.col("from") + width - 1, "high"))
-            .withColumns({"least": F.greatest("from", F.lit(side) - n_right), "most": F.least("to", n_left)})
-            .where("least <= most")
-            .select(
-                "key", "at", "from", "to", "least", "most",
-                F.xxhash64("gram", "from", cut("left", F.col("from")), cut("right", side - F.col("to"))).alias("shared"),
-                F.xxhash64("gram", "from", cut("left", F.col("to")), cut("right", side - F.col("from"))).alias("whole"),
-            )
-        )
-        kinds = parts.groupBy("shared", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "at", "from", "to")).alias("one"))
-        kinds = cut_lineage(kinds)
-        copied = kinds.where("n > 1").select("whole")
-        spans.append(parts.join(copied, "whole").select("key", (F.col("at") - F.col("most")).alias("start"), (F.col("at") + GRAM + side - F.col("least")).alias("end")))
-        if width > 1:
-            met = cut_lineage(kinds.groupBy("shared").agg(F.count("*").alias("kinds")).where("kinds > 1").select("shared"))
-            ranges = kinds.join(met, "shared").select("one.key", "one.at", F.col("one.from").alias("low"), F.col("one.to").alias("high"))
-            todo = anchors.join(ranges, ["key", "at"])
-    return spans[0].unionByName(spans[1]).unionByName(spans[2])
+    while True:
+        crowded = cut_lineage(groups.groupBy("group").count().where(F.col("count") > CROWD).select("group"))
+        if crowded.isEmpty():
+            small.append(groups)
+            break
+        small.append(groups.join(crowded, "group", "left_anti"))
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        parts = (
+            groups.join(crowded, "group", "left_semi")
+            .select("context", "left", "right", F.explode(halves).alias("half"))
+            .select("context", "left", "right", "half.low", "half.high")
+            .withColumns({"least": F.greatest("low", F.lit(side) - n_right), "most": F.least("high", n_left)})
+            .where("low <= high AND least <= most")
+            .withColumn("group", F.xxhash64("context.gram", "low", "high", cut("left", F.col("low")), cut("right", side - F.col("high"))))
+            .withColumn("whole", F.xxhash64("group", cut("left", F.col("high")), cut("right", side - F.col("low"))))
+        )
+        parts = cut_lineage(parts)
+        agreed = parts.groupBy("group", "whole").count().where(F.col("count") > 1).drop("count")
+        sure.append(parts.join(agreed, ["group", "whole"]).select("context", F.col("most").alias("far_left"), (side - F.col("least")).alias("far_right")))
+        groups = cut_lineage(parts.dropDuplicates(["group", "whole"]).select(groups.columns))
+    return reduce(DataFrame.unionByName, small), sure
 
 
 def strip_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -199,7 +202,7 @@ def strip_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     # equal texts are merged before they travel
     active = cut_lineage(keyed.groupBy("key").agg(F.first("text").alias("text")).join(repeats, "key"))
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, places = batch.column("key"), batch.column("found")
             for first, data, offsets in chunks(batch.column("text")):
@@ -210,28 +213,44 @@ def strip_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     row, part = first + i, slice(ends[i] - counts[i], ends[i])
                     key, body = keys[row].as_py(), data[offsets[i] : offsets[i + 1]].tobytes()
                     found = repeated_mask(grams[part], places[row].as_py(), n_buckets)
+                    latest: dict[tuple, list] = {}
                     for p, gram in zip(at[part][found].tolist(), grams[part][found].tolist()):
-                        before, after = body[max(0, p - side) : p][::-1], body[p + GRAM : p + window]
-                        rows.append((gram % n_buckets, key, gram - 2**63, p, before, after))
-                names = ["bucket", "key", "gram", "at", "left", "right"]
-                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+                        around = gram, body[max(0, p - side) : p][::-1], body[p + GRAM : p + window]
+                        run = latest.get(around)
+                        if run and p - run[3] <= GRAM:  # repetitive text: a run of overlapping anchors is one row
+                            run[3] = p
+                        else:
+                            latest[around] = run = [key, gram - 2**63, p, p, *around[1:]]
+                            rows.append(run)
+                names = ["key", "gram", "at", "until", "left", "right"]
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
                 columns = list(zip(*rows)) or [()] * 6
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    def spans(table: pa.Table) -> pa.Table:
-        at = table.column("at").to_numpy()
-        left, right = reach(table.column("gram").to_numpy(), table.column("left").to_pylist(), table.column("right").to_pylist(), side)
-        found = left >= 0
-        return pa.table(
-            {"key": table.column("key").to_numpy()[found], "start": (at - left)[found].astype(np.int32), "end": (at + GRAM + right)[found].astype(np.int32)}
-        )
-
-    anchors = cut_lineage(active.mapInArrow(contexts, _CONTEXTS))
-    # few rows: each stands for more than CROWD anchors
-    crowded = F.broadcast(cut_lineage(anchors.groupBy("gram").count().where(F.col("count") > CROWD).select("gram")))
-    found = anchors.join(crowded, "gram", "left_anti").select(anchors.columns).groupBy("bucket").applyInArrow(spans, "key long, start int, end int")
-    if not crowded.isEmpty():
-        found = found.unionByName(crowded_spans(anchors.join(crowded, "gram", "left_semi"), window - GRAM))
+    def measure(table: pa.Table) -> pa.Table:
+        group, low, high = (table.column(c).to_numpy() for c in ("group", "low", "high"))
+        left, right = reach(group, table.column("left").to_pylist(), table.column("right").to_pylist(), low, high, side)
+        found = pa.array(left >= 0)
+        reached = {"far_left": pa.array(left, pa.int32()), "far_right": pa.array(right, pa.int32())}
+        return pa.table({"context": table.column("context"), **reached}).filter(found)
+
+    context = F.struct("gram", F.xxhash64("left", "right").alias("a"), F.xxhash64("right", F.lit(1), "left").alias("b"))
+    anchors = cut_lineage(active.mapInArrow(find, _ANCHORS).withColumn("context", context))
+    contexts = anchors.groupBy("context").agg(
+        F.sum(F.when(F.col("until") > F.col("at"), 2).otherwise(1)).alias("n"), F.first("left").alias("left"), F.first("right").alias("right")
+    )
+    contexts = cut_lineage(contexts)
+    # a context that occurs twice repeats all its bytes, if they make a whole string
+    twice = contexts.where((F.col("n") > 1) & (F.octet_length("left") + F.octet_length("right") >= side))
+    twice = twice.select("context", F.octet_length("left").alias("far_left"), F.octet_length("right").alias("far_right"))
+    groups, sure = split_crowds(contexts, side)
+    measured = groups.withColumn("bucket", F.pmod("group", F.lit(n_buckets))).groupBy("bucket").applyInArrow(
+        measure, "context struct<gram:long,a:long,b:long>, far_left int, far_right int"
+    )
+    reached = reduce(DataFrame.unionByName, [twice, measured, *sure]).groupBy("context")
+    reached = reached.agg(F.max("far_left").alias("far_left"), F.max("far_right").alias("far_right"))
+    start, end = F.col("at") - F.col("far_left"), F.col("until") + GRAM + F.col("far_right")
+    found = anchors.select("key", "at", "until", "context").join(reached, "context").select("key", start.alias("start"), end.alias("end"))
     found = found.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

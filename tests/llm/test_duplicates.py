@@ -86,9 +86,9 @@ def test_repeated_strings_match_brute_force(docs, rows):
 def test_strings_with_many_copies_are_not_sorted_in_one_task(spark, docs, rows, monkeypatch, crowd):
     reach = suffixes.reach
 
-    def watched(gram, left, right, side):
-        assert np.unique(gram, return_counts=True)[1].max() <= crowd
-        return reach(gram, left, right, side)
+    def watched(group, *rest):
+        assert np.unique(group, return_counts=True)[1].max() <= crowd
+        return reach(group, *rest)
 
     monkeypatch.setattr(suffixes, "CROWD", crowd)
     monkeypatch.setattr(suffixes, "reach", watched)
@@ -101,6 +101,14 @@ def test_strings_with_many_copies_are_not_sorted_in_one_task(spark, docs, rows,
     assert got == brute_strings([r[:2] for r in rows] + added)
 
 
+def test_repetitive_text(spark):
+    texts = ["-" * 3000, "x" + "-" * 900 + "y", "ab" * 500 + "c", "0123456789" * 90, "-" * 399, "z" * 400]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in suffixes.strip_strings(docs).collect()) == brute_strings(list(enumerate(texts)))
+    long = spark.createDataFrame([(1, "-" * 1_000_000)], "doc_id long, text string")
+    assert suffixes.strip_strings(long).first()[:4] == (1, 1_000_000, 1_000_000, 1)
+
+
 def test_groups_match_brute_force(docs, rows):
     got = sorted(tuple(r) for r in near_duplicates.group_documents(docs).collect())
     assert got == brute_groups([r[:2] for r in rows])
