@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmine.operators import baskets as ops
+from reelmine.operators import closed_itemsets as closed
 from reelmine.operators import ratings as rating_ops
 from reelmine.operators import sketches
 from reelmine.plans.common import output_dir, save, write_report
@@ -68,6 +69,19 @@ def frequent_itemsets_distinct(
     return frequent_itemsets(spark, tables_dir, out_dir, min_support, max_size, distinct_items=True)
 
 
+def closed_itemsets(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, min_support: int | None = None
+) -> DataFrame:
+    """Movies watched together at their full size: itemsets that no further movie joins without losing baskets.
+
+    Without ``min_support`` it is 0.2% of the basket rows, at least 5.
+    """
+    out = output_dir(spark, "closed_itemsets", out_dir)
+    b = tables.baskets(spark, tables_dir)
+    s = min_support or max(5, ops.support_threshold(b.count(), 500))
+    return save(closed.closed_itemsets(b, s), f"{out}/closed_itemsets")
+
+
 def _rules_job(baskets: DataFrame, out: str, s: int) -> DataFrame:
     f1 = save(ops.frequent_items(baskets, s), f"{out}/item_supports")
     pairs = ops.frequent_pairs(baskets, s, f1)
