@@ -13,7 +13,9 @@ The texts are read once. After that only the found places travel.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,16 +30,19 @@ MIN_CONFIDENCE = 0.9
 MIN_SEEDS = 5
 
 _DIGIT = re.compile(r"[0-9]")
+# An email is a run of these characters, "@" and a domain. Runs are found from the "@", as most have none.
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# Looking behind keeps a long run of digits from being tried at each of its places.
 _FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 # What each form needs in a text, so that most texts skip the search.
-_NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+_NEEDS = {"ip": ".", "card": "", "phone": "+"}
 _LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]+)*"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]+(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]+)*"),
     "ip": re.compile(r"\b(?:[0-9A-Fa-f]{1,4}:){3,7}[0-9A-Fa-f]{1,4}\b"),
     "card": re.compile(r"\b[0-9]{4}(?:[\x20.-]?[0-9]{4}){2}[\x20.-]?[0-9]{1,7}\b"),
     "phone": re.compile(r"\b[0-9]{2,4}[\x20./-][0-9]{3,4}(?:[\x20./-]?[0-9]{2,4}){1,2}\b"),
@@ -61,14 +66,29 @@ def _holds(kind: str, found: str) -> bool:
     digits = "".join(_DIGIT.findall(found))
     if kind == "card":
         return 13 <= len(digits) <= 19 and luhn(digits)
-    return kind == "email" or 9 <= len(digits) <= 15
+    return 9 <= len(digits) <= 15
+
+
+def emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of all emails, the leftmost first."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = at
+        while start > end and text[start - 1] in _LOCAL:
+            start -= 1
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            end = domain.end()
+            yield start, end
+        at = text.find("@", at + 1)
 
 
 def seeds(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of all identifiers of strict form, by kind and start."""
+    yield from (("email", *span) for span in emails(text))
     digits = bool(_DIGIT.search(text))
     for kind, form in _FORMS.items():
-        if (digits or kind == "email") and _NEEDS[kind] in text:
+        if digits and _NEEDS[kind] in text:
             yield from ((kind, m.start(), m.end()) for m in form.finditer(text) if _holds(kind, m[0]))
 
 
@@ -82,10 +102,12 @@ def find_marks(text: str) -> list[dict]:
     """Seeds, and places of looser form that don't touch one."""
     marks = [(kind, start, end, True) for kind, start, end in seeds(text)]
     taken = sorted((start, end) for _, start, end, _ in marks)
+    starts, ends = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
     if "@" in text or "at)" in text or "at]" in text or _DIGIT.search(text):
         for kind, form in _LOOSE.items():
             for m in form.finditer(text):
-                if not any(start < m.end() and m.start() < end for start, end in taken):
+                before = bisect_left(starts, m.end())
+                if not before or ends[before - 1] <= m.start():
                     marks.append((kind, m.start(), m.end(), False))
     return [
         {"kind": kind, "start": start, "end": end, "seed": seed, "pattern": pattern_before(text, start), "value": text[start:end]}
