@@ -294,6 +294,15 @@ def count_shingles(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, key long, n_shingles long")
 
 
+def _classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, key, n_shingles, class) of every document; documents with shingles are linked when their classes are equal."""
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("key"))
+    sized = cut_lineage(count_shingles(keyed))
+    sets = linked_sets(keyed.where("text IS NOT NULL").select("key", "text"))
+    labels = cut_lineage(components(find_links(sets, possible_groups(sets)))).withColumnRenamed("node", "of")
+    return sized.join(labels, F.col("key") == F.col("of"), "left").select("doc_id", "key", "n_shingles", F.coalesce("label", "key").alias("class"))
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document.
 
@@ -302,17 +311,25 @@ def group_documents(docs: DataFrame) -> DataFrame:
     more; ``component_id`` is the smallest doc_id that links lead to. Null and
     blank texts have no shingles and stand alone. Repeated rows are linked.
     """
-    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("key"))
-    sized = cut_lineage(count_shingles(keyed))
-    sets = linked_sets(keyed.where("text IS NOT NULL").select("key", "text"))
-    labels = cut_lineage(components(find_links(sets, possible_groups(sets)))).withColumnRenamed("node", "of")
-    placed = sized.join(labels, F.col("key") == F.col("of"), "left").withColumn("class", F.coalesce("label", "key"))
+    placed = _classes(docs)
     firsts = placed.where("n_shingles > 0").groupBy(F.col("class").alias("c")).agg(F.min("doc_id").alias("first"))
     linked = (F.col("class") == F.col("c")) & (F.col("n_shingles") > 0)
     return placed.join(firsts, linked, "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of every group, and all that stand alone, with all their columns."""
-    firsts = group_documents(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(firsts, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    """One document of every group of near duplicates, and all that stand alone, with all their columns.
+
+    The smallest doc_id of a group stays, a null one only if there is no other.
+    Texts decide, not ids: different texts that share an id, or have none, all
+    stay. Of rows that are equal in doc_id and text one stays, also where the
+    text is null or blank.
+    """
+    placed = _classes(docs)
+    # texts without shingles are linked with nothing, so each row stands for itself
+    alone = placed.where("n_shingles = 0").select("doc_id", "key")
+    firsts = placed.where("n_shingles > 0").groupBy("class").agg(F.min_by(F.struct("doc_id", "key"), F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    chosen = firsts.select("first.*").unionByName(alone).select(F.struct("doc_id", "key").alias("chosen")).distinct()
+    place = F.struct(F.col("row.doc_id").cast("long").alias("doc_id"), F.xxhash64("row.text").alias("key"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn("place", place)
+    return rows.join(chosen, F.col("place") == F.col("chosen"), "left_semi").dropDuplicates(["place"]).select("row.*")

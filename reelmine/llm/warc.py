@@ -198,7 +198,11 @@ def parse_warc(content: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 
 def read_warc(spark: SparkSession, folder: str, id_header: str | None = None) -> DataFrame:
-    """One row per response, resource or revisit record of a folder of WARC files."""
+    """One row per response, resource or revisit record of a folder of WARC files.
+
+    Length and digest are those of the payload found in the file. A revisit
+    holds no payload, so there they are what its header says.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -207,12 +211,15 @@ def read_warc(spark: SparkSession, folder: str, id_header: str | None = None) ->
                     kind = header(head, "WARC-Type")
                     if kind == "warcinfo":
                         continue
-                    own = header(block.partition(b"\r\n\r\n")[0], id_header) if id_header else None
+                    http = header(head, "Content-Type").startswith("application/http")
+                    fields, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
+                    own = header(fields, id_header) if id_header else None
+                    revisit = kind == "revisit"
                     yield {
                         "record_id": header(head, "WARC-Record-ID").strip("<>"), "record_type": kind,
                         "url": header(head, "WARC-Target-URI"), "date": header(head, "WARC-Date"),
-                        "payload_digest": header(head, "WARC-Payload-Digest").removeprefix("sha1:"),
-                        "payload_bytes": int(header(head, "WARC-Payload-Length")),
+                        "payload_digest": header(head, "WARC-Payload-Digest").removeprefix("sha1:") if revisit else sha1_base32(payload),
+                        "payload_bytes": int(header(head, "WARC-Payload-Length")) if revisit else len(payload),
                         "refers_to_id": (header(head, "WARC-Refers-To") or "").strip("<>") or None,
                         "own_id": int(own) if own else None,
                     }
