@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmine.functions.text import trim_control
 from reelmine.functions.time import period_start
-from reelmine.session import broadcast_if_small
+from reelmine.session import broadcast_if_small, spread_by
 
 
 def genre_occurrences(genres: DataFrame) -> DataFrame:
@@ -256,11 +256,11 @@ def above_average_from_ratings(ratings: DataFrame) -> DataFrame:
 def build_baskets(ratings: DataFrame) -> DataFrame:
     """One basket per user: every rated movie id, once per rating row, ascending.
 
-    Rows are first counted per (user, movie); each user's group then holds at
-    most one entry per distinct movie, and the repeats are restored with
-    ``array_repeat``. Columns: basket_id, items.
+    The rows of a user meet in one task and are first counted per movie; the
+    user's group then holds at most one entry per distinct movie, and the repeats
+    are restored with ``array_repeat``. Columns: basket_id, items.
     """
-    pairs = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = spread_by(ratings.select("user_id", "movie_id"), "user_id").groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     grouped = pairs.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("movie_id", "n"))).alias("_s"))
     items = F.flatten(F.transform("_s", lambda e: F.array_repeat(e["movie_id"], e["n"].cast("int"))))
     return grouped.select(F.col("user_id").alias("basket_id"), items.alias("items"))

@@ -1,5 +1,7 @@
 import pytest
 
+from reelmine import session
+from reelmine.operators.ratings import build_baskets
 from reelmine.plans import ratings as jobs
 from tests.conftest import tables_dir
 from tests.oracle import assert_same_rows, package_sql
@@ -50,3 +52,12 @@ def test_reports_count_rows_missing_from_catalogs(spark, out_dir):
         d,
     )
     assert affected == rows[0][0]
+
+
+def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
+    ratings = spark.range(5_000).selectExpr("CAST(id % 700 AS STRING) AS user_id", "id % 11 AS movie_id")
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    baskets = build_baskets(ratings)
+    assert baskets.rdd.getNumPartitions() == 50
+    want = {str(u): sorted(i % 11 for i in range(u, 5_000, 700)) for u in range(700)}
+    assert {r["basket_id"]: r["items"] for r in baskets.collect()} == want
