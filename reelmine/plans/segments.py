@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmine.operators import sparse_clustering as sparse
 from reelmine.operators.ratings import genre_occurrences
 from reelmine.plans.common import output_dir, save
-from reelmine.session import cut_lineage
+from reelmine.session import broadcast_if_small, cut_lineage, spread_by
 from reelmine.sources import tables
 
 
@@ -17,12 +17,16 @@ def genre_profiles(ratings: DataFrame, genres: DataFrame) -> tuple[DataFrame, Da
 
     Rating rows count once for each time their movie lists a genre.
     """
-    rows = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"))
-    counts = cut_lineage(rows.join(genre_occurrences(genres), "movie_id").groupBy("user_id", "genre").agg(F.sum("n").alias("n")))
+    rows = spread_by(ratings.select("user_id", "movie_id"), "user_id")
+    counts = rows.join(broadcast_if_small(genre_occurrences(genres)), "movie_id").groupBy("user_id", "genre").agg(F.count("*").alias("n"))
+    users = cut_lineage(counts.groupBy("user_id").agg(F.collect_list(F.struct("genre", "n")).alias("held")))
     # one row for each genre of the catalog
     order = Window.orderBy(F.desc("n"), "genre")
-    numbered = counts.groupBy("genre").agg(F.sum("n").alias("n")).withColumn("dimension", F.row_number().over(order) - 1)
-    held = counts.join(numbered.drop("n"), "genre").groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("dimension", "n"))).alias("held"))
+    totals = users.select(F.inline("held")).groupBy("genre").agg(F.sum("n").alias("n"))
+    numbered = cut_lineage(totals.withColumn("dimension", F.row_number().over(order) - 1))
+    dimensions = numbered.agg(F.map_from_entries(F.collect_list(F.struct("genre", "dimension"))).alias("dimensions"))
+    known = F.transform("held", lambda g: F.struct(F.col("dimensions")[g["genre"]].alias("dimension"), g["n"].alias("n")))
+    held = users.crossJoin(F.broadcast(dimensions)).select("user_id", F.array_sort(known).alias("held"))
     total = F.aggregate("held", F.lit(0).cast("long"), lambda n, genre: n + genre["n"])
     return held.select("user_id", F.col("held.dimension").alias("at"), F.transform("held.n", lambda n: n / total).alias("values")), numbered
 
@@ -44,8 +48,10 @@ def segment_users_by_genre(
     names = [row["genre"] for row in genres.orderBy("dimension").collect()]
     k = min(k, len(names))
     centres = sparse.sparse_kmeans(profiles, sparse.largest_of(list(range(k))), k, len(names), iterations)
-    users = save(sparse.assign_vectors(profiles, sparse.nearest_to(centres), "segment"), f"{out}/users")
-    shares = users.join(profiles, "user_id").select("segment", F.explode(F.arrays_zip("at", "values")).alias("share"))
+    nearest = sparse.nearest_to(centres)
+    users = save(sparse.assign_vectors(profiles, nearest, "segment"), f"{out}/users")
+    placed = sparse.assign_vectors(profiles.select("at", "values", F.arrays_zip("at", "values").alias("shares")), nearest, "segment")
+    shares = placed.select("segment", F.explode("shares").alias("share"))
     sizes = users.groupBy("segment").agg(F.count("*").alias("n_users"))
     means = (
         shares.groupBy("segment", F.col("share.at").alias("dimension"))

@@ -4,6 +4,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelmine import session
+from reelmine.plans import segments
 from reelmine.plans.segments import segment_users_by_genre
 from tests.conftest import tables_dir
 
@@ -42,3 +44,15 @@ def test_equals_dense_vectors(spark, out_dir, scale, k, rounds):
         for share in row["profile"]:
             assert share["share"] == pytest.approx(sum(p[share["genre"]] for p in members) / len(members))
         assert sum(share["share"] for share in row["profile"]) == pytest.approx(1)
+
+
+def test_larger_tables_are_counted_in_more_tasks(spark, monkeypatch):
+    ratings = spark.range(5_000).selectExpr("CAST(id % 700 AS STRING) AS user_id", "id % 2 AS movie_id")
+    genres = spark.createDataFrame([(0, ["a", "b"]), (1, ["b"])], "movie_id long, genres array<string>")
+    tasks = []
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    monkeypatch.setattr(segments, "cut_lineage", lambda df: tasks.append(df.rdd.getNumPartitions()) or df)
+    profiles, _ = segments.genre_profiles(ratings, genres)
+    assert tasks[0] == 50
+    # even users rate movie 0 alone, odd ones movie 1
+    assert {(int(r["user_id"]) % 2, *r["at"], *r["values"]) for r in profiles.collect()} == {(0, 0, 1, 0.5, 0.5), (1, 0, 1.0)}
