@@ -27,8 +27,11 @@ only k rows reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -224,25 +227,45 @@ def costs_frame(spark, rounds: list[Round]) -> DataFrame:
 # --- several k at once ----------------------------------------------------------------
 
 
-def _per_model(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str, dim: int) -> DataFrame:
-    """One row per (point, model) with the model's nearest cluster and distance.
+def _nearest(coords: list[np.ndarray], centroids: list[list[float]], norm: str) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster and distance of every point, by the same sums and tie order as :func:`with_nearest`."""
+    order = _tie_order(centroids)
+    ordered = np.array(centroids, dtype=float)[order]
+    distance = np.zeros((len(order), len(coords[0])))
+    for x, c in zip(coords, ordered.T):
+        diff = x - c[:, None]
+        distance += diff * diff if norm == "l2" else np.abs(diff)
+    # a distance that is no number counts as the largest
+    first = np.where(np.isnan(distance), np.inf, distance).argmin(axis=0)
+    return np.array(order)[first], distance[first, np.arange(len(first))]
 
-    All models' distances are computed in one projection, their minima and
-    cluster numbers in a second, so the plan stays three projections deep
-    however many models run.
+
+def _model_totals(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str) -> dict[int, dict[int, list[float]]]:
+    """For each model and cluster with points: the sum of every coordinate, the summed distance and the number of points.
+
+    One pass over the points serves all models. Each task adds up its points by
+    model and cluster, and returns these sums alone.
     """
-    coords = coord_cols(dim)
-    dist_exprs, min_exprs, picks = [], [], []
-    for m, cents in sorted(models.items()):
-        names = [f"_m{m}_d{j}" for j in range(len(cents))]
-        dist_exprs += [f"{distance_sql(c, norm)} AS {n}" for c, n in zip(cents, names)]
-        nearest = f"least({', '.join(names)})" if len(names) > 1 else names[0]
-        pick = ", ".join(f"CASE WHEN {names[j]} = _m{m}_min THEN {j} END" for j in _tie_order(cents))
-        min_exprs.append(f"{nearest} AS _m{m}_min")
-        picks.append(f"named_struct('model', {m}, 'cluster', coalesce({pick}), 'distance', _m{m}_min)")
-    with_d = points_x.selectExpr(*coords, *dist_exprs)
-    with_min = with_d.selectExpr("*", *min_exprs)
-    return with_min.selectExpr(*coords, f"inline(array({', '.join(picks)}))")
+    dim = len(next(c for cents in models.values() for c in cents))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {m: np.zeros((dim + 2, len(cents))) for m, cents in models.items()}
+        for batch in batches:
+            coords = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for m, cents in models.items():
+                cluster, distance = _nearest(coords, cents, norm)
+                for total, values in zip(sums[m], [*coords, distance, None]):
+                    total += np.bincount(cluster, values, len(cents))
+        rows = [(m, j, column.tolist()) for m, s in sums.items() for j, column in enumerate(s.T) if column[-1]]
+        names = ["model", "cluster", "sums"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], pa.schema(list(zip(names, [pa.int32(), pa.int32(), pa.list_(pa.float64())]))))
+
+    parts = points_x.select(*coord_cols(dim)).mapInArrow(add, "model int, cluster int, sums array<double>")
+    totals = parts.groupBy("model", "cluster").agg(F.array(*[F.sum(F.get("sums", i)) for i in range(dim + 2)]).alias("sums"))
+    found: dict[int, dict[int, list[float]]] = {m: {} for m in models}
+    for row in totals.orderBy("model", "cluster").collect():
+        found[row["model"]][row["cluster"]] = row["sums"]
+    return found
 
 
 def kmeans_many(
@@ -255,26 +278,16 @@ def kmeans_many(
     """
     _check(norm)
     current = {m: c for m, c in models.items() if c}
-    dim = len(next(iter(current.values()))[0])
     for _ in range(iterations):
-        rows = (
-            _per_model(points_x, current, norm, dim)
-            .groupBy("model", "cluster")
-            .agg(*[F.avg(c).alias(c) for c in coord_cols(dim)])
-            .collect()
-        )
-        nxt: dict[int, list[tuple[int, list[float]]]] = {m: [] for m in current}
-        for r in rows:
-            nxt[r.model].append((r.cluster, [r[c] for c in coord_cols(dim)]))
-        current = {m: [c for _, c in sorted(v)] for m, v in nxt.items()}
+        found = _model_totals(points_x, current, norm)
+        current = {m: [[x / n for x in sums] for *sums, _, n in clusters.values()] for m, clusters in found.items()}
     return current
 
 
 def costs_many(points_x: DataFrame, models: dict[int, list[list[float]]], norm: str = "l2") -> dict[int, float]:
     """Cost of every model's centroids in one pass."""
-    dim = len(next(iter(models.values()))[0])
-    rows = _per_model(points_x, models, norm, dim).groupBy("model").agg(F.sum("distance").alias("cost")).collect()
-    return {r.model: r.cost for r in rows}
+    found = _model_totals(points_x, models, norm)
+    return {m: sum(distance for *_, distance, _ in clusters.values()) for m, clusters in found.items()}
 
 
 # --- medians -------------------------------------------------------------------------

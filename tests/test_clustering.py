@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelmine.operators import clustering as ops
 from reelmine.plans import clustering as jobs
 from tests.conftest import tables_dir
 from tests.oracle import assert_same_rows, duck_rows, package_sql
@@ -71,3 +72,16 @@ def test_used_folder_does_not_return_old_rounds(spark, out_dir):
     assert {r.iteration for r in again.collect()} == {1} and again.count() <= 2
     with pytest.raises(ValueError):
         jobs.resume_kmeans(spark, d, out_dir, k=3, iterations=2)
+
+
+@pytest.mark.parametrize("norm", ["l2", "l1"])
+def test_models_side_by_side_choose_as_single_ones(spark, norm):
+    # a grid, so that many points lie as near to one centroid as to another
+    points = spark.range(81).selectExpr("CAST(id % 9 AS DOUBLE) AS x0", "CAST(id DIV 9 AS DOUBLE) AS x1").repartition(3)
+    models = {k: [[float(i), float(8 - i)] for i in range(0, 2 * k, 2)] + [[50.0, 50.0]] for k in (1, 3, 5)}
+    final = ops.kmeans_many(points, models, 3, norm)
+    costs = ops.costs_many(points, final, norm)
+    for k, start in models.items():
+        rounds = list(ops.kmeans_rounds(points, start, 4, norm))
+        assert [x for c in final[k] for x in c] == pytest.approx([x for c in rounds[2].centroids for x in c])
+        assert costs[k] == pytest.approx(rounds[3].cost)
