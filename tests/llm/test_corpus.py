@@ -55,6 +55,14 @@ def test_few_abusive_words_are_enough(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(range(60))
 
 
+def test_every_trusted_document_counts(spark):
+    # invented texts, more than 20,000 of them trusted
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    halves = quality.mark_trusted(docs, docs.where("doc_id < 24000").select("doc_id")).groupBy("half").count().collect()
+    counts = {r["half"]: r["count"] for r in halves}
+    assert counts[None] == 1_000 and counts[0] + counts[1] == 24_000 and min(counts[0], counts[1]) > 11_000
+
+
 def test_water_filling_shares_out_what_capped_sources_leave(spark):
     rows = [("a", 100, 5.0), ("b", 1000, 2.0), ("c", 1000, 1.0), (None, 0, 1.0), ("e", 50, 0.0)]
     got = {r["source"]: r["target"] for r in mixing.water_fill(spark.createDataFrame(rows, "source string, source_size long, weight double"), 1.0, 2.0).collect()}
