@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from reelmine import session
 from reelmine.operators.ratings import build_baskets
@@ -61,3 +62,10 @@ def test_larger_tables_are_grouped_in_more_tasks(spark, monkeypatch):
     assert baskets.rdd.getNumPartitions() == 50
     want = {str(u): sorted(i % 11 for i in range(u, 5_000, 700)) for u in range(700)}
     assert {r["basket_id"]: r["items"] for r in baskets.collect()} == want
+
+
+def test_rows_for_several_tasks_are_not_merged_into_few(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    spread = session.spread_by(spark.range(5000), "id")
+    tasks = spread.groupBy("id").count().groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(t["count"] for t in tasks) <= 1000
