@@ -10,26 +10,21 @@ Support rules
 
 Plan
 ----
-Level-wise (Apriori) growth inside each basket, never a baskets x candidates
-product:
+Level-wise (Apriori) growth:
 
 1. count single items with a partially aggregated group-by;
 2. reduce every basket to its sorted, distinct, frequent items (a semi-join
    against the frequent items, broadcast only after a size check);
 3. pairs are generated inside each basket row as two fixed-width columns and
    counted;
-4. each basket's frequent pairs become an adjacency map (item -> larger items
-   it pairs frequently with). Level c+1 is the Apriori join inside each
-   basket: frequent c-sets sharing a prefix are grouped, and prefix + [u, v]
-   is a candidate only when (u, v) is a frequent pair of the basket. For
-   triples this is exactly the set whose three pairs are all frequent, so the
-   candidates stay close to the true itemsets instead of every extension.
-   Baskets longer than ``PAIR_BLOCK`` frequent items get their triples from
-   joins of their frequent pairs instead, spread over tasks by first item.
+4. frequent sets that differ in their last items, which are a frequent pair,
+   make the candidates of the next size. The tasks count these on bitmaps of
+   their baskets (:mod:`reelmine.operators.bitmaps`), so that no basket lists
+   the larger sets that it holds.
 
 Counting is a partial aggregation, so an itemset held by a large share of all
 baskets (a blockbuster) is summed inside the input tasks. Every level is
-checkpointed so a lost executor restarts from the previous level.
+written out so a lost executor restarts from the previous level.
 """
 
 from __future__ import annotations
@@ -38,6 +33,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmine.operators.bitmaps import set_supports
 from reelmine.session import broadcast_if_small, checkpoint_partitioned, cut_lineage
 
 
@@ -158,58 +154,17 @@ def basket_pairs(prepared: DataFrame, block: int | None = None) -> DataFrame:
     return short_pairs.unionByName(long_pairs)
 
 
-def pair_adjacency(kept_pairs: DataFrame) -> DataFrame:
-    """Per basket row, a map from each item to the larger items it forms a frequent pair with.
+def _grown(found: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sets one item larger, all of whose parts may be frequent. Column: items.
 
-    Columns: row_id, weight, adj (map<bigint, array<bigint>>). Its size per basket is
-    the number of frequent pairs in that basket.
+    Two frequent sets that differ in their last items u < v make a candidate if
+    (u, v) is a frequent pair.
     """
-    by_item = kept_pairs.groupBy("row_id", "weight", "a").agg(F.array_sort(F.collect_list("b")).alias("nb"))
-    return by_item.groupBy("row_id", "weight").agg(
-        F.map_from_entries(F.collect_list(F.struct("a", "nb"))).alias("adj")
-    )
-
-
-def _join_step(groups: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Apriori join inside each basket.
-
-    ``groups`` holds (row_id, prefix, tails): frequent sets of the basket that
-    share ``prefix``, with their sorted last items. A candidate is
-    ``prefix + [u, v]`` for tails u < v whose pair (u, v) is itself frequent in
-    the basket, so every candidate's two sets that drop u or v are frequent, and
-    so is its last pair. Columns: row_id, weight, itemset.
-    """
-    def grown(u):
-        partners = F.array_intersect(
-            F.col("tails"), F.coalesce(F.try_element_at(F.col("adj"), u), F.array().cast("array<bigint>"))
-        )
-        return F.transform(partners, lambda v: F.concat(F.col("prefix"), F.array(u, v)))
-
-    return groups.join(adjacency, "row_id").select(
-        "row_id", "weight", F.explode(F.flatten(F.transform("tails", grown))).alias("itemset")
-    )
-
-
-def _long_basket_triples(kept_pairs: DataFrame) -> DataFrame:
-    """Candidate triples of long baskets from joins instead of one in-row map.
-
-    Two frequent pairs (a, u) and (a, v) of the same basket with u < v make a
-    triple when (u, v) is a frequent pair of the basket too. The join on
-    (row_id, a) spreads a single long basket's work over many tasks by its
-    first item. Columns: row_id, weight, itemset.
-    """
-    left = kept_pairs.select("row_id", "weight", "a", F.col("b").alias("u"))
-    right = kept_pairs.select("row_id", "a", F.col("b").alias("v"))
-    closing = kept_pairs.select("row_id", F.col("a").alias("u"), F.col("b").alias("v"))
-    opened = left.join(right, ["row_id", "a"]).where(F.col("u") < F.col("v"))
-    closed = opened.join(closing, ["row_id", "u", "v"], "left_semi")
-    return closed.select("row_id", "weight", F.array("a", "u", "v").alias("itemset"))
-
-
-def _count(candidates: DataFrame, min_support: int) -> DataFrame:
-    return cut_lineage(
-        candidates.groupBy("itemset").agg(F.sum("weight").alias("support")).where(F.col("support") >= min_support)
-    )
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
+    left = found.select(prefix, F.element_at("items", -1).alias("a"))
+    right = found.select(prefix, F.element_at("items", -1).alias("b"))
+    both = left.join(right, "prefix").where(F.col("a") < F.col("b")).join(pairs, ["a", "b"], "left_semi")
+    return both.select(F.concat("prefix", F.array("a", "b")).alias("items"))
 
 
 def frequent_itemsets_by_level(
@@ -236,45 +191,12 @@ def frequent_itemsets_by_level(
     if f2.isEmpty():
         return
     yield 2, f2.select(F.array("a", "b").alias("items"), F.lit(2).alias("size"), "support")
-    if max_size < 3:
-        return
-    n = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept_pairs = pairs.join(broadcast_if_small(f2.select("a", "b")), ["a", "b"], "left_semi").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    long_rows = prepared.where(F.size("items") > PAIR_BLOCK).select("row_id")
-    # Explicit partition counts keep the candidate expansion spread over tasks:
-    # adaptive execution would merge these small inputs into one partition.
-    short_adjacency = checkpoint_partitioned(
-        pair_adjacency(kept_pairs.join(long_rows, "row_id", "left_anti")).repartition(n, "row_id")
-    )
-    adjacency = short_adjacency
-    if max_size > 3:
-        adjacency = checkpoint_partitioned(pair_adjacency(kept_pairs).repartition(n, "row_id"))
-    groups = short_adjacency.select("row_id", F.explode("adj").alias("a", "tails")).select(
-        "row_id", F.array("a").alias("prefix"), "tails"
-    )
-    long_triples = _long_basket_triples(kept_pairs.join(long_rows, "row_id", "left_semi"))
+    found = f2.select(F.array("a", "b").alias("items"))
     for size in range(3, max_size + 1):
-        candidates = _join_step(groups, adjacency if size > 3 else short_adjacency)
-        if size == 3:
-            candidates = candidates.unionByName(long_triples)
-        candidates = candidates.persist(StorageLevel.MEMORY_AND_DISK)
-        found = _count(candidates, min_support)
+        found = cut_lineage(set_supports(prepared, _grown(found, f2)).where(F.col("support") >= min_support))
         if found.isEmpty():
-            candidates.unpersist()
             return
-        yield size, found.select(F.col("itemset").alias("items"), F.lit(size).alias("size"), "support")
-        if size == max_size:
-            candidates.unpersist()
-            return
-        kept = candidates.join(broadcast_if_small(found.select("itemset")), "itemset", "left_semi")
-        groups = checkpoint_partitioned(
-            kept.groupBy("row_id", F.slice("itemset", 1, size - 1).alias("prefix"))
-            .agg(F.array_sort(F.collect_list(F.element_at("itemset", -1))).alias("tails"))
-            .repartition(n, "row_id")
-        )
-        candidates.unpersist()
+        yield size, found.select("items", F.lit(size).alias("size"), "support")
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int, distinct_items: bool = False) -> DataFrame:
