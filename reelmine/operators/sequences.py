@@ -5,11 +5,10 @@ the item. An owner follows a sequence when each of its items comes later than
 the one before; equal times are no order, and other items may lie between.
 
 Sequences grow by one item per level. Who follows ``a, b, c`` follows both
-``a, b`` and ``b, c``, and the other way round, so a level joins the followers of
-the level before with themselves, on the owner and the items that both sequences
-share. Followers of rare sequences are dropped before the join. The join key
-holds the owner, so a sequence that a third of all owners follow is spread like
-any other.
+``a, b`` and ``b, c``, so two frequent sequences that overlap make a candidate.
+The tasks count the candidates on bitmaps of their histories
+(:mod:`reelmine.operators.bitmaps`): only counts travel between tasks, never the
+sequences that each owner follows.
 """
 
 from __future__ import annotations
@@ -20,48 +19,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.baskets import basket_pairs
-from reelmine.session import broadcast_if_small, cut_lineage
+from reelmine.operators.bitmaps import sequence_supports
+from reelmine.session import broadcast_if_small, cut_lineage, spread_by
 
 
 def first_times(events: DataFrame, owner: str, item: str, time: str) -> DataFrame:
     """(owner, item, at): when each owner first came to each item. Repeated rows change nothing; rows with a null are left out."""
     known = events.where(F.col(owner).isNotNull() & F.col(item).isNotNull() & F.col(time).isNotNull())
-    return known.groupBy(F.col(owner).alias("owner"), F.col(item).alias("item")).agg(F.min(time).alias("at"))
+    known = known.select(F.col(owner).alias("owner"), F.col(item).alias("item"), F.col(time).alias("at"))
+    return spread_by(known, "owner").groupBy("owner", "item").agg(F.min("at").alias("at"))
 
 
-def _ordered_pairs(history: DataFrame, min_support: int) -> DataFrame:
-    """(owner, items, ordered): the pairs of frequent items that each owner has, the earlier item first.
-
-    ``ordered`` is false for a pair with equal times, whose smaller item comes first.
-    """
+def _histories(history: DataFrame, min_support: int) -> DataFrame:
+    """(row_id, items, weight): for each owner, (at, item) of their frequent items in order of time."""
     frequent = history.groupBy("item").count().where(F.col("count") >= min_support).select("item")
     kept = history.join(broadcast_if_small(frequent), "item", "left_semi")
-    rows = kept.groupBy(F.col("owner").alias("row_id")).agg(F.array_sort(F.collect_list(F.struct("at", "item"))).alias("items"))
-    pairs = basket_pairs(cut_lineage(rows.withColumn("weight", F.lit(1))))
-    return pairs.select(
-        F.col("row_id").alias("owner"), F.array("a.item", "b.item").alias("items"), (F.col("a.at") < F.col("b.at")).alias("ordered")
-    )
+    rows = spread_by(kept, "owner", rows=history.count()).groupBy(F.col("owner").alias("row_id"))
+    return cut_lineage(rows.agg(F.array_sort(F.collect_list(F.struct("at", "item"))).alias("items")).withColumn("weight", F.lit(1)))
 
 
-def _frequent(followers: DataFrame, min_support: int) -> DataFrame:
-    return cut_lineage(followers.groupBy("items").agg(F.count("*").alias("support")).where(F.col("support") >= min_support))
-
+def _frequent_pairs(histories: DataFrame, min_support: int) -> DataFrame:
+    """Columns items, support, holders: the frequent sequences of two items."""
+    a, b, later = F.col("a.item"), F.col("b.item"), F.col("a.at") < F.col("b.at")
+    counts = basket_pairs(histories).groupBy(F.least(a, b).alias("low"), F.greatest(a, b).alias("high")).agg(
+        F.count_if(later & (a < b)).alias("up"), F.count_if(later & (a > b)).alias("down"), F.count("*").alias("holders")
+    )
+    up = F.struct(F.array("low", "high").alias("items"), F.col("up").alias("support"), "holders")
+    down = F.struct(F.array("high", "low").alias("items"), F.col("down").alias("support"), "holders")
+    return cut_lineage(counts.select(F.inline(F.array(up, down))).where(F.col("support") >= min_support))
 
-def _with_holders(found: DataFrame, holders: DataFrame) -> DataFrame:
-    """Add ``holders``, the number of owners that have all items of a sequence in any order."""
-    counts = holders.groupBy("group").agg(F.count("*").alias("holders"))
-    return found.withColumn("group", F.array_sort("items")).join(counts, "group").select("items", "support", "holders")
 
+def _longer(found: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sequences one item longer, from two that overlap in all but one item. Column: items.
 
-def _grow_holders(found: DataFrame, holders: DataFrame) -> DataFrame:
-    """(owner, group): who has all items of each sequence found, from those who have all but its last or all but its first."""
+    The first item must come before the last one in a frequent pair, too.
+    """
     n = F.size("items")
-    parts = found.groupBy(F.array_sort("items").alias("whole")).agg(F.min("items").alias("items")).select(
-        "whole", F.array_sort(F.slice("items", 1, n - 1)).alias("group"), F.array_sort(F.slice("items", 2, n - 1)).alias("other")
-    )
-    # frequent sequences need a fixed share of the owners, so their number does not grow with the owners
-    one = holders.join(broadcast_if_small(parts), "group").select("owner", "whole", F.col("other").alias("group"))
-    return cut_lineage(one.join(holders, ["owner", "group"]).select("owner", F.col("whole").alias("group")))
+    left = found.select("items", F.slice("items", 2, n - 1).alias("shared"))
+    right = found.select(F.slice("items", 1, n - 1).alias("shared"), F.element_at("items", -1).alias("next"))
+    ends = pairs.select(F.col("items")[0].alias("first"), F.col("items")[1].alias("next"))
+    longer = left.join(right, "shared").withColumn("first", F.col("items")[0]).join(ends, ["first", "next"], "left_semi")
+    return longer.select(F.concat("items", F.array("next")).alias("items"))
 
 
 def frequent_sequences(history: DataFrame, min_support: int) -> DataFrame:
@@ -73,21 +71,10 @@ def frequent_sequences(history: DataFrame, min_support: int) -> DataFrame:
     """
     if min_support < 1:
         raise ValueError(f"minimum support must be at least 1, got {min_support!r}")
-    pairs = _ordered_pairs(history, min_support)
-    found = _frequent(pairs.where("ordered"), min_support)
-    groups = broadcast_if_small(found.select(F.array_sort("items").alias("group")).distinct())
-    holders = cut_lineage(pairs.withColumn("group", F.array_sort("items")).join(groups, "group", "left_semi"))
-    followers = holders.where("ordered").select("owner", "items")
-    holders = holders.select("owner", "group")
-    levels = []
+    histories = _histories(history, min_support)
+    pairs = found = _frequent_pairs(histories, min_support)
+    levels = [pairs]
     while not found.isEmpty():
-        levels.append(_with_holders(found, holders))
-        followers = followers.join(broadcast_if_small(found.select("items")), "items", "left_semi")
-        n = F.size("items")
-        left = followers.select("owner", "items", F.slice("items", 2, n - 1).alias("shared"))
-        right = followers.select("owner", F.slice("items", 1, n - 1).alias("shared"), F.element_at("items", -1).alias("next"))
-        longer = left.join(right, ["owner", "shared"]).select("owner", F.concat("items", F.array("next")).alias("items"))
-        followers = cut_lineage(longer)
-        found = _frequent(followers, min_support)
-        holders = _grow_holders(found, holders)
-    return reduce(DataFrame.unionByName, levels) if levels else _with_holders(found, holders)
+        found = cut_lineage(sequence_supports(histories, _longer(found, pairs)).where(F.col("support") >= min_support))
+        levels.append(found)
+    return reduce(DataFrame.unionByName, levels)
