@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmine.session import spread_by
+
 # Rules that a task holds at once, at most, unless a single item is recommended by more.
 RULE_BLOCK = 2_000_000
 BEST = "basket_id string, item long, score double"
@@ -81,6 +83,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, n: int = 10) -> DataFrame:
         blocks.append(_best_in_block(baskets, RuleBlock(part.select("antecedent", "consequent", "confidence").toArrow()), n))
     if not blocks:
         return baskets.sparkSession.createDataFrame([], "basket_id string, position int, item long, score double")
-    best = reduce(DataFrame.unionByName, blocks)
+    # each basket has up to n items from every block
+    best = spread_by(reduce(DataFrame.unionByName, blocks), "basket_id", rows=baskets.count() * n * n_blocks)
     position = F.row_number().over(Window.partitionBy("basket_id").orderBy(F.desc("score"), "item"))
     return best.withColumn("position", position).where(F.col("position") <= n).select("basket_id", "position", "item", "score")

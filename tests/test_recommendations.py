@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from reelmine import session
 from reelmine.operators import recommendation
 from reelmine.plans import recommendations as jobs
 from tests.conftest import tables_dir
@@ -39,3 +40,12 @@ def test_blocks_of_rules_give_the_same_best_items(spark, monkeypatch, block):
         n=3,
     )
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_more_baskets_are_ranked_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 50)
+    baskets = spark.range(100).selectExpr("CAST(id AS STRING) AS basket_id", "array(1L) AS items")
+    rules = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.7)], "antecedent long, consequent long, confidence double")
+    best = recommendation.recommend(baskets, rules)
+    assert best.rdd.getNumPartitions() == 20
+    assert {(r["position"], r["item"]) for r in best.collect()} == {(1, 3), (2, 2)} and best.count() == 200
