@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmine.operators.bitmaps import set_supports
-from reelmine.session import broadcast_if_small, checkpoint_partitioned, cut_lineage
+from reelmine.session import broadcast_if_small, checkpoint_partitioned, cut_lineage, spread_by
 
 
 def _present_items(items: Column, distinct_items: bool) -> Column:
@@ -62,6 +62,24 @@ def _check_support(min_support: int) -> None:
         raise ValueError(f"minimum support must be an integer of at least 1, got {min_support!r}")
 
 
+def cut_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
+    """Every basket row with its sorted distinct frequent items only, if at least two are left.
+
+    Baskets are dealt to more tasks for more items before they are cut. A task
+    holds the items of all its baskets until it has put these together again,
+    which in a large split of the input would be most of its memory.
+    Columns: row_id, items.
+    """
+    with_id = baskets.select(
+        F.monotonically_increasing_id().alias("row_id"), _present_items(F.col("items"), True).alias("items")
+    )
+    n_items = f1.agg(F.sum("support")).first()[0] or 0
+    exploded = spread_by(with_id, "row_id", rows=n_items).select("row_id", F.explode("items").alias("item"))
+    kept = exploded.join(broadcast_if_small(f1.select("item")), "item", "left_semi")
+    reduced = kept.groupBy("row_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    return reduced.where(F.size("items") >= 2)
+
+
 def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
     """Distinct baskets reduced to their sorted distinct frequent items, with weights.
 
@@ -77,19 +95,8 @@ def frequent_baskets(baskets: DataFrame, f1: DataFrame) -> DataFrame:
     them, so a small input that expands into many candidates keeps its
     parallelism) and checkpointed, which also fixes the row ids.
     """
-    spark = baskets.sparkSession
-    with_id = baskets.select(
-        F.monotonically_increasing_id().alias("row_id"), _present_items(F.col("items"), True).alias("items")
-    )
-    exploded = with_id.select("row_id", F.explode("items").alias("item"))
-    kept = exploded.join(broadcast_if_small(f1.select("item")), "item", "left_semi")
-    reduced = (
-        kept.groupBy("row_id")
-        .agg(F.array_sort(F.collect_list("item")).alias("items"))
-        .where(F.size("items") >= 2)
-    )
-    distinct = reduced.groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct = cut_baskets(baskets, f1).groupBy("items").agg(F.count(F.lit(1)).alias("weight"))
+    n = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = distinct.select(F.monotonically_increasing_id().alias("row_id"), "items", "weight")
     return checkpoint_partitioned(numbered.repartition(n, "row_id"))
 
